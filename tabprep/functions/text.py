@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # White space as Python's str.isspace() defines it: tab to carriage return,
@@ -91,7 +92,7 @@ def _fold(text):
     return stripped.lower().strip()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold, na_action="ignore")
 
