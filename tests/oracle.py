@@ -1,5 +1,6 @@
 """Compare a Spark job's result with DuckDB reference SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -26,6 +27,14 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
