@@ -51,21 +51,51 @@ def nullity_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(pattern.alias("pattern"), n_present.cast("int").alias("n_present")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def shift_values(df: DataFrame, numeric: Sequence[str], sample_rows: int = 1000) -> dict[str, float]:
+    """A value of each numeric column taken from the first rows (0 when none is found).
+
+    Moments are accumulated around it, so columns with a large offset and a
+    small spread (such as ids) keep their precision.
+    """
+    if not numeric:
+        return {}
+    row = df.select(*numeric).limit(sample_rows).agg(*[F.first(o, ignorenulls=True).alias(o) for o in numeric]).first()
+    return {o: float(row[o]) if row[o] is not None else 0.0 for o in numeric}
+
+
+def null_pattern_stats(df: DataFrame, numeric: Sequence[str] = (), shifts: dict[str, float] | None = None) -> DataFrame:
+    """One row per combination of null flags (``_null_0`` ...) with its row count and, for each
+    numeric column, the count, mean (minus its shift) and sum of squared deviations of its
+    non-null values.
+
+    The number of null patterns is bounded by the nullable columns, not by the
+    data size, and Spark combines the groups map-side: every missingness
+    statistic below is derived from this small table.
+    """
+    flags = [F.col(c).isNull().alias(f"_null_{i}") for i, c in enumerate(df.columns)]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    shifts = shifts or {}
+    for j, o in enumerate(numeric):
+        x = F.col(o) - F.lit(shifts.get(o, 0.0)) if o in shifts else F.col(o)
+        aggs += [F.count(o).alias(f"_n_{j}"), F.avg(x).alias(f"_m_{j}"), (F.var_pop(x) * F.count(o)).alias(f"_q_{j}")]
+    return df.groupBy(*flags).agg(*aggs)
+
+
 def nullity_correlation(df: DataFrame) -> DataFrame:
     """Pearson correlation of null indicators per column pair (table order), skipping never- or always-null columns."""
     cols = df.columns
-    ind = {c: F.col(c).isNull().cast("long") for c in cols}
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    one = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(ind[c]).alias(f"_s{i}") for i, c in enumerate(cols)],
-                 *[F.sum(ind[cols[i]] * ind[cols[j]]).alias(f"_p{i}_{j}") for i, j in pairs])
-    rows = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.col("_n").alias("n"),
-                     F.col(f"_s{i}").alias("sa"), F.col(f"_s{j}").alias("sb"), F.col(f"_p{i}_{j}").alias("sab"))
-            for i, j in pairs]
-    long = _unpivot_one_row(one, rows)
+    stats = null_pattern_stats(df)
+    pairs = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(i * len(cols) + j).alias("_ord"),
+                      F.col(f"_null_{i}").cast("long").alias("fa"), F.col(f"_null_{j}").cast("long").alias("fb"))
+             for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    long = stats.select("_rows", F.explode(F.array(*pairs)).alias("p")).select("_rows", "p.*")
+    sums = long.groupBy("col_a", "col_b", "_ord").agg(
+        F.sum("_rows").alias("n"), F.sum(F.col("fa") * F.col("_rows")).alias("sa"),
+        F.sum(F.col("fb") * F.col("_rows")).alias("sb"), F.sum(F.col("fa") * F.col("fb") * F.col("_rows")).alias("sab"))
     n, sa, sb, sab = (F.col(c).cast("double") for c in ("n", "sa", "sb", "sab"))
     usable = (F.col("sa") > 0) & (F.col("sa") < F.col("n")) & (F.col("sb") > 0) & (F.col("sb") < F.col("n"))
     corr = (n * sab - sa * sb) / F.sqrt((n * sa - sa * sa) * (n * sb - sb * sb))
-    return long.where(usable).select("col_a", "col_b", corr.alias("corr"))
+    return sums.where(usable).select("col_a", "col_b", corr.alias("corr"))
 
 
 def _string_columns(df: DataFrame) -> list[str]:
@@ -117,30 +147,31 @@ def missing_chi2(df: DataFrame, others: Sequence[str] | None = None) -> DataFram
 def missing_welch(df: DataFrame, others: Sequence[str] | None = None) -> DataFrame:
     """Welch t-test of each other integer column between rows where a column is null and where it is present.
 
-    Needs at least two values on each side. Means and variances come from
-    Spark's numerically stable moment aggregates in a single pass.
+    Needs at least two values on each side. Per-side counts, means and
+    variances are merged exactly from the null-pattern groups: the mean is
+    the count-weighted mean, and the squared deviations add each group's own
+    plus ``n_g * (mean_g - mean)^2``, which stays accurate for large values.
     """
     cols = df.columns
     others = list(others) if others is not None else _integer_columns(df)
-    aggs, rows = [], []
-    for i, c in enumerate(cols):
-        is_null = F.col(c).isNull()
-        for jdx, o in enumerate(others):
-            if o == c:
-                continue
-            v1 = F.when(is_null, F.col(o))
-            v0 = F.when(~is_null, F.col(o))
-            tag = f"{i}_{jdx}"
-            aggs += [F.count(v1).alias(f"n1_{tag}"), F.avg(v1).alias(f"m1_{tag}"), F.var_samp(v1).alias(f"s1_{tag}"),
-                     F.count(v0).alias(f"n0_{tag}"), F.avg(v0).alias(f"m0_{tag}"), F.var_samp(v0).alias(f"s0_{tag}")]
-            rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(o).alias("other"),
-                                 *[F.col(f"{p}_{tag}").alias(p) for p in ("n1", "m1", "s1", "n0", "m0", "s0")]))
-    long = _unpivot_one_row(df.agg(*aggs), rows).where((F.col("n1") >= 2) & (F.col("n0") >= 2))
+    stats = null_pattern_stats(df, others, shift_values(df, others))
+    parts = [F.struct(F.lit(c).alias("column_name"), F.lit(o).alias("other"), F.col(f"_null_{i}").alias("side"),
+                      F.col(f"_n_{j}").alias("n"), F.col(f"_m_{j}").alias("m"), F.col(f"_q_{j}").alias("q"))
+             for i, c in enumerate(cols) for j, o in enumerate(others) if o != c]
+    long = stats.select(F.explode(F.array(*parts)).alias("p")).select("p.*").where(F.col("n") > 0)
+    keys = ["column_name", "other", "side"]
+    means = long.groupBy(*keys).agg(F.sum("n").alias("n_side"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("mean"))
+    dev = long.join(means, keys).withColumn("_d", F.col("q") + F.col("n") * (F.col("m") - F.col("mean")) ** 2)
+    sides = dev.groupBy(*keys, "n_side", "mean").agg(F.sum("_d").alias("ss"))
+    sides = sides.select(*keys, F.col("n_side").alias("n"), "mean", (F.col("ss") / (F.col("n_side") - 1)).alias("var"))
+    one = sides.where("side").select("column_name", "other", F.col("n").alias("n1"), F.col("mean").alias("m1"), F.col("var").alias("s1"))
+    zero = sides.where("NOT side").select("column_name", "other", F.col("n").alias("n0"), F.col("mean").alias("m0"), F.col("var").alias("s0"))
+    both = one.join(zero, ["column_name", "other"]).where((F.col("n1") >= 2) & (F.col("n0") >= 2))
     a, b = F.col("s1") / F.col("n1"), F.col("s0") / F.col("n0")
     se2 = a + b
     t = F.when(se2 > 0, (F.col("m1") - F.col("m0")) / F.sqrt(se2))
     dof = F.when(se2 > 0, se2 * se2 / (a * a / (F.col("n1") - 1) + b * b / (F.col("n0") - 1)))
-    out = long.select("column_name", "other", t.alias("t"), dof.alias("dof"))
+    out = both.select("column_name", "other", t.alias("t"), dof.alias("dof"))
     return out.select("column_name", "other", "t", "dof",
                       F.when(F.col("t").isNotNull(), student_t_two_sided(F.col("t"), F.col("dof"))).alias("p_value"))
 

@@ -168,3 +168,23 @@ def test_histogram_constant_column(spark):
     bins = P.histogram(df, "v", 20).orderBy("bin").collect()
     assert len(bins) == 20 and sum(b.n for b in bins) == 3
     assert math.isclose(bins[0].bin_lo, 4.5) and math.isclose(bins[-1].bin_hi, 5.5)
+
+
+def test_welch_keeps_precision_for_large_offsets(spark):
+    from fractions import Fraction
+
+    base = 7_300_000_000
+    null_side = [base + v for v in (0, 1, 1, 2, 0, 2)]
+    present = [base + v for v in (0, 0, 1, 0, 2, 1, 0)]
+    rows = [(v, None) for v in null_side] + [(v, "p") for v in present]
+    df = spark.createDataFrame(rows, "o long, c string")
+
+    def moments(vals):
+        m = Fraction(sum(vals), len(vals))
+        return len(vals), m, sum((Fraction(v) - m) ** 2 for v in vals) / (len(vals) - 1)
+
+    n1, m1, v1 = moments(null_side)
+    n0, m0, v0 = moments(present)
+    exact_t = float(m1 - m0) / math.sqrt(float(v1 / n1 + v0 / n0))
+    r = M.missing_welch(df, others=["o"]).where("column_name = 'c'").first()
+    assert math.isclose(r.t, exact_t, rel_tol=1e-12)
