@@ -61,23 +61,18 @@ def entity_value_union(df: DataFrame, key: str, columns: Sequence[str],
 
     Cells are compared exactly and not split. Null when the key has no
     non-null cell. Work is two aggregations: first position per (key, column,
-    cell), then an ordered join per (key, column); a key's group holds only its
-    distinct cells.
+    cell), combined map-side, then one ordered join of every column per key; a
+    key's group holds only its distinct cells.
     """
     stacked = df.select(
         key, *order,
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])).alias("_kv"),
     ).select(key, *order, "_kv.column_name", "_kv.cell")
     firsts = stacked.groupBy(key, "column_name", "cell").agg(F.min(order_struct(order)).alias("_pos"))
-    joined = firsts.groupBy(key, "column_name").agg(
-        F.array_sort(F.collect_list(F.when(F.col("cell").isNotNull(), F.struct("_pos", "cell")))).alias("_cells")
-    ).select(
-        key, "column_name",
-        F.when(F.size("_cells") > 0, F.array_join(F.transform("_cells", lambda x: x["cell"]), sep)).alias("joined"),
-    )
-    return joined.groupBy(key).agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("joined"))).alias(c) for c in columns]
-    )
+    cells = {c: F.array_sort(F.collect_list(F.when((F.col("column_name") == c) & F.col("cell").isNotNull(), F.struct("_pos", "cell"))))
+             for c in columns}
+    return firsts.groupBy(key).agg(*[cells[c].alias(c) for c in columns]).select(
+        key, *[F.when(F.size(c) > 0, F.array_join(F.transform(c, lambda x: x["cell"]), sep)).alias(c) for c in columns])
 
 
 def apply_entity_value_union(df: DataFrame, union: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

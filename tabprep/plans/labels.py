@@ -14,6 +14,7 @@ from tabprep.operators.fuzzy import apply_canonical, canonical_values, vocabular
 from tabprep.operators.impute import fill_group_mode, group_mode
 from tabprep.operators.labels import (explode_labels, keep_top_labels as keep_top, label_prevalence,
                                       label_prevalence_by_group, pair_prevalence, replace_values, top_k)
+from tabprep.operators.spread import spread
 from tabprep.plans.sqltext import lower_sql, trim_sql
 from tabprep.sources.tables import collect_bounded, read_records, read_table
 
@@ -136,7 +137,7 @@ def diagnosis_label_pairs(spark: SparkSession, root: str) -> DataFrame:
     """(patient_id, label) for diagnosis cells: folded, null as 'bilinmiyor', fixed, split, trimmed."""
     records = read_records(spark, root).where(F.col("sex").isNotNull()).select("patient_id", "diagnosis").distinct()
     fixes = label_fix_map(spark, root, "diagnosis")
-    values = records.select(F.col("diagnosis").alias("raw")).distinct()
+    values = spread(records.select(F.col("diagnosis").alias("raw")).distinct())
     mapping = values.select("raw", replace_values(F.coalesce(normalize_text(F.col("raw")), F.lit("bilinmiyor")), fixes).alias("fixed"))
     cells = records.join(mapping, on=records["diagnosis"].eqNullSafe(mapping["raw"]), how="left").select("patient_id", "fixed")
     return explode_labels(cells.distinct(), "fixed", ["patient_id"], lower=False, drop_empty=True).distinct()

@@ -16,6 +16,7 @@ from tabprep.functions.text import parse_unit_int, split_labels as split_labels_
 from tabprep.operators.fuzzy import canonical_values, match_tokens, vocabulary_terms
 from tabprep.operators.labels import explode_labels as explode_items
 from tabprep.operators.labels import replace_values as replace_col
+from tabprep.operators.spread import spread
 from tabprep.plans.labels import label_fix_map
 from tabprep.plans.sqltext import WS, lower_sql, trim_sql
 from tabprep.sources.tables import read_records, read_table
@@ -31,7 +32,7 @@ def _stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Distinct allergy cells folded: NFKD, combining marks removed, lower-cased, trimmed."""
-    values = read_records(spark, root).select(F.col("allergy").alias("raw")).distinct()
+    values = spread(read_records(spark, root).select(F.col("allergy").alias("raw")).distinct())
     return values.select("raw", normalize_col(F.col("raw")).alias("normalized"))
 
 
@@ -78,7 +79,7 @@ FROM items WHERE {trim_sql('item')} <> ''
 def replace_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct diagnosis cells folded (null as 'bilinmiyor'), then fixed by whole-cell replacement."""
     fixes = label_fix_map(spark, root, "diagnosis")
-    values = read_records(spark, root).select(F.col("diagnosis").alias("raw")).distinct()
+    values = spread(read_records(spark, root).select(F.col("diagnosis").alias("raw")).distinct())
     folded = F.coalesce(normalize_col(F.col("raw")), F.lit("bilinmiyor"))
     return values.select("raw", replace_col(folded, fixes).alias("replaced"))
 
