@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings the operators are designed around. AQE re-plans joins at runtime
 # (broadcasting small sides it has measured) and splits skewed join partitions;
-# the session time zone is pinned so day boundaries are UTC.
+# the session time zone is pinned so day boundaries are UTC. Stream
+# de-duplication keeps every record key it has seen (a re-delivered export can
+# arrive at any time), so state lives in RocksDB, on disk, not in executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
