@@ -82,7 +82,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity:
             yield pd.Series(found)
 
     return (docs.select(F.col(id_col).alias("id"), pieces(F.col(text_col)).alias("pieces"))
-            .select("id", F.posexplode("pieces").alias("piece", "at")).select("id", "piece", "at.*"))
+            .select("id", F.posexplode_outer("pieces").alias("piece", "at")).select("id", "piece", "at.*"))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
