@@ -30,6 +30,7 @@ WORD = re.compile(r"[^\W\d_]+")
 # Blocks of a few bytes are stored as they are, so each window begins with the same lead, which costs little.
 LEAD = b" ~~~~~~~~"
 DICTIONARY_BYTES = 8_192
+DICTIONARY_WORDS = 20_000
 LEVEL = 12
 MAX_CACHED_WORDS = 500_000
 # Word beginnings that set toxic texts apart: their length in letters, how much more often they occur
@@ -83,8 +84,8 @@ def telling_stems(toxic: list[list[str]], ordinary: list[list[str]]) -> set[str]
 
 
 def _dictionary(words: list[str]) -> bytes:
-    """A trained dictionary, or the words themselves where they are too few to train one."""
-    samples = [LEAD + f" {w} ".encode() for w in words]
+    """A dictionary trained on words taken evenly from ``words``, or those words where they are too few to train one."""
+    samples = [LEAD + f" {w} ".encode() for w in words[::-(-len(words) // DICTIONARY_WORDS)]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -156,7 +157,7 @@ def toxicity(model: ToxicModel | None, text: Column) -> Column:
     return scores(text)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3_000) -> ToxicModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2_000) -> ToxicModel | None:
     """Learn from a bounded sample of the labelled documents."""
     sample = labelled_sample(docs, labels, label, per_class)
     return train(sample.text.tolist(), sample.label.to_numpy())
