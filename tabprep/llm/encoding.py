@@ -101,7 +101,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("source"),
         _chunks(chunk_chars, overlap_chars)(F.col(text_col)).alias("chunks"))
     # The source row travels with its first chunk only.
-    chunks = (rows.select("row", "source", F.posexplode("chunks").alias("pos", "chunk"))
+    chunks = (rows.select("row", "source", F.posexplode_outer("chunks").alias("pos", "chunk"))
               .withColumn("source", F.when(F.col("pos") == 0, F.col("source")))
               .repartition("row", "pos")
               .withColumn("seams", _seams(chunk_chars, overlap_chars)(F.col("chunk"))))
