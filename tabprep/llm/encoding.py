@@ -29,6 +29,8 @@ CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 1_024
 # A match that ends this close to a chunk's end could have gone on.
 LOOK_AHEAD = 4
+# Ids are handed on in batches of about this many, however long the texts are.
+BATCH_TOKENS = 1_000_000
 
 
 def encode(vocabulary: Vocabulary, text: Column) -> Column:
@@ -38,7 +40,14 @@ def encode(vocabulary: Vocabulary, text: Column) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = vocabulary.encoding()
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode_ordinary(t or ""), dtype=np.int32) for t in texts])
+            done, tokens = [], 0
+            for text in texts:
+                done.append(np.array(encoder.encode_ordinary(text or ""), dtype=np.int32))
+                tokens += len(done[-1])
+                if tokens >= BATCH_TOKENS:
+                    yield pd.Series(done)
+                    done, tokens = [], 0
+            yield pd.Series(done, dtype=object)
 
     return ids(text)
 
@@ -47,10 +56,9 @@ def decode(vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that ``ids`` stand for; they need not be valid UTF-8."""
 
     @pandas_udf("binary")
-    def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def content(rows: pd.Series) -> pd.Series:
         encoder = vocabulary.encoding()
-        for rows in batches:
-            yield pd.Series([b"" if r is None else encoder.decode_bytes(r.tolist()) for r in rows])
+        return rows.map(lambda ids: b"" if ids is None else encoder.decode_bytes(ids.tolist()), na_action=None)
 
     return content(ids)
 
