@@ -51,15 +51,15 @@ def nullity_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(pattern.alias("pattern"), n_present.cast("int").alias("n_present")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def shift_values(df: DataFrame, numeric: Sequence[str], sample_rows: int = 1000) -> dict[str, float]:
-    """A value of each numeric column taken from the first rows (0 when none is found).
+def shift_values(df: DataFrame, numeric: Sequence[str]) -> dict[str, float]:
+    """The rounded mean of each numeric column over all rows (0 when it has no value).
 
     Moments are accumulated around it, so columns with a large offset and a
     small spread (such as ids) keep their precision.
     """
     if not numeric:
         return {}
-    row = df.select(*numeric).limit(sample_rows).agg(*[F.first(o, ignorenulls=True).alias(o) for o in numeric]).first()
+    row = df.agg(*[F.round(F.avg(o)).alias(o) for o in numeric]).first()
     return {o: float(row[o]) if row[o] is not None else 0.0 for o in numeric}
 
 

@@ -131,17 +131,18 @@ def grouped_density(counts: DataFrame, stats: DataFrame, groups: Sequence[str],
     """Gaussian KDE per group on ``points`` evenly spaced x from x_lo to x_hi, ends included.
 
     ``counts`` is (groups..., v, n); ``stats`` is one row per group with x_lo, x_hi, bandwidth h
-    and n_total. Each distinct value adds ``n * phi((x - v) / h)`` to every point of its group.
+    and n_total. Each distinct value adds ``n * phi((x - v) / h)`` to every point of its group. A group whose values are all equal has
+    no bandwidth: its points all lie on that value, with a null density.
     """
     groups = list(groups)
     j = counts.join(stats, on=groups)
     pts = j.select(*groups, "v", "n", "x_lo", "x_hi", "h", "n_total",
                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("x_lo") + F.col("point") * (F.col("x_hi") - F.col("x_lo")) / F.lit(points - 1)
-    z = (x - F.col("v")) / F.col("h")
+    z = F.try_divide(x - F.col("v"), F.col("h"))
     pts = pts.withColumn("x", x).withColumn("_c", F.col("n") * F.exp(-0.5 * z * z))
     return pts.groupBy(*groups, "point", "x", "h", "n_total").agg(F.sum("_c").alias("_s")).select(
-        *groups, "point", "x", (F.col("_s") / (F.col("n_total") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
+        *groups, "point", "x", F.try_divide("_s", F.col("n_total") * F.col("h") * F.lit(SQRT_2PI)).alias("density"))
 
 
 def density_on_points(counts: DataFrame, lo: float, hi: float, h: float, n_total: int, points: int) -> DataFrame:
