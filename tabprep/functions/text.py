@@ -66,14 +66,22 @@ def split_labels(c, lower: bool = True, drop_empty: bool = True) -> Column:
     return items
 
 
+def _without_unit(c, unit: str) -> Column:
+    return trim_ws(F.replace(_col(c), F.lit(unit), F.lit("")))
+
+
+def is_unit_number(c, unit: str = "Dakika") -> Column:
+    """Whether only ASCII digits remain without ``unit`` and surrounding white space; false for null."""
+    return F.coalesce(_without_unit(c, unit).rlike(r"\A[0-9]+\z"), F.lit(False))
+
+
 def parse_unit_int(c, unit: str = "Dakika") -> Column:
     """Integer from text like '20 Dakika': remove every ``unit``, trim, digits only.
 
-    Returns null where the rest is not one or more ASCII digits (or does not
-    fit an int), so malformed cells can be flagged rather than failing a job.
+    Returns null where the rest is not one or more ASCII digits (see
+    :func:`is_unit_number`), or is too large for an int.
     """
-    rest = trim_ws(F.replace(_col(c), F.lit(unit), F.lit("")))
-    return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("int"))
+    return F.when(is_unit_number(c, unit), _without_unit(c, unit).try_cast("int"))
 
 
 def strip_unit_to_int(c, unit: str = "Dakika") -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import trim_ws
@@ -60,9 +60,8 @@ def keep_top_labels(pairs: DataFrame, top: DataFrame, label: str) -> DataFrame:
     return pairs.join(F.broadcast(top.select(label)), on=label, how="left_semi")
 
 
-def replace_values(c: Column, mapping: dict[str, str]) -> Column:
-    """Exact whole-cell replacement in one pass; other values pass through."""
-    if not mapping:
-        return c
-    lit_map = F.create_map(*[x for s, t in mapping.items() for x in (F.lit(s), F.lit(t))])
-    return F.coalesce(F.try_element_at(lit_map, c), c)
+def replace_values(df: DataFrame, column: str, fixes: DataFrame) -> DataFrame:
+    """Exact whole-cell replacement from a table (source, target) in one pass; other values pass through."""
+    known = fixes.select(F.col("source").alias("__source"), F.col("target").alias("__target")).distinct()
+    joined = df.join(known, df[column] == known["__source"], "left")
+    return joined.select(*[F.coalesce("__target", column).alias(c) if c == column else F.col(c) for c in df.columns])

@@ -16,15 +16,13 @@ from tabprep.operators.labels import (explode_labels, keep_top_labels as keep_to
                                       label_prevalence_by_group, pair_prevalence, replace_values, top_k)
 from tabprep.operators.spread import spread
 from tabprep.plans.sqltext import lower_sql, trim_sql
-from tabprep.sources.tables import collect_bounded, read_records, read_table
+from tabprep.sources.tables import read_records, read_table
 
-MAX_FIXES = 100_000
-
-
-def label_fix_map(spark: SparkSession, root: str, column: str) -> dict[str, str]:
-    """Whole-cell replacements for one column from the ``label_fixes`` table."""
-    fixes = read_table(spark, root, "label_fixes").where(F.col("column_name") == column).select("source", "target").distinct()
-    return {r.source: r.target for r in collect_bounded(fixes, MAX_FIXES, "label fixes")}
+def fixed_diagnoses(records: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Distinct diagnosis cells (``raw``) folded, null as 'bilinmiyor', then fixed as whole cells (``replaced``)."""
+    values = spread(records.select(F.col("diagnosis").alias("raw")).distinct())
+    folded = values.select("raw", F.coalesce(normalize_text(F.col("raw")), F.lit("bilinmiyor")).alias("replaced"))
+    return replace_values(folded, "replaced", fixes.where("column_name = 'diagnosis'"))
 
 
 def diagnosis_top_labels_after_mode_fill(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
@@ -136,9 +134,7 @@ SELECT {trim_sql('item')} AS site, count(DISTINCT (patient_id, diagnosis)) AS pa
 def diagnosis_label_pairs(spark: SparkSession, root: str) -> DataFrame:
     """(patient_id, label) for diagnosis cells: folded, null as 'bilinmiyor', fixed, split, trimmed."""
     records = read_records(spark, root).where(F.col("sex").isNotNull()).select("patient_id", "diagnosis").distinct()
-    fixes = label_fix_map(spark, root, "diagnosis")
-    values = spread(records.select(F.col("diagnosis").alias("raw")).distinct())
-    mapping = values.select("raw", replace_values(F.coalesce(normalize_text(F.col("raw")), F.lit("bilinmiyor")), fixes).alias("fixed"))
+    mapping = fixed_diagnoses(records, read_table(spark, root, "label_fixes")).withColumnRenamed("replaced", "fixed")
     cells = records.join(mapping, on=records["diagnosis"].eqNullSafe(mapping["raw"]), how="left").select("patient_id", "fixed")
     return explode_labels(cells.distinct(), "fixed", ["patient_id"], lower=False, drop_empty=True).distinct()
 

@@ -48,6 +48,35 @@ FROM treatment_records GROUP BY patient_id
 """
 
 
+def patient_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Patients whose records disagree on sex, blood group or nationality, with the first known value
+    and the number of records that hold another one."""
+    records = distinct_records(read_records(spark, root))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                for c in ("sex", "blood_group", "nationality")]))
+    values = (records.select("patient_id", *KEY, pairs.alias("kv")).where("kv.value IS NOT NULL")
+              .groupBy("patient_id", "kv.column_name", "kv.value")
+              .agg(F.min(F.struct(*KEY)).alias("first"), F.count(F.lit(1)).alias("n")))
+    return (values.groupBy("patient_id", "column_name")
+            .agg(F.min(F.struct("first", "value", "n")).alias("known"), F.count(F.lit(1)).alias("n_values"), F.sum("n").alias("n"))
+            .where("n_values > 1")
+            .select("patient_id", "column_name", F.col("known.value").alias("first_value"), "n_values",
+                    (F.col("n") - F.col("known.n")).alias("other_records")))
+
+
+PATIENT_ATTRIBUTE_CONFLICTS_SQL = """
+WITH recs AS (SELECT DISTINCT file_id, row_num, patient_id, sex, blood_group, nationality FROM treatment_records),
+long AS (SELECT patient_id, file_id, row_num, 'sex' AS column_name, sex AS value FROM recs
+         UNION ALL SELECT patient_id, file_id, row_num, 'blood_group', blood_group FROM recs
+         UNION ALL SELECT patient_id, file_id, row_num, 'nationality', nationality FROM recs),
+known AS (SELECT *, first_value(value) OVER (PARTITION BY patient_id, column_name ORDER BY file_id, row_num) AS first
+          FROM long WHERE value IS NOT NULL)
+SELECT patient_id, column_name, first AS first_value, count(DISTINCT value) AS n_values,
+       count(*) FILTER (WHERE value <> first) AS other_records
+FROM known GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""
+
+
 def fill_from_reference(spark: SparkSession, root: str) -> DataFrame:
     """Each record's missing profile values backfilled from its patient's first known values."""
     records = distinct_records(read_records(spark, root))

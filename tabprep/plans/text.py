@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.text import clean_text as clean_text_col
 from tabprep.functions.text import normalize_text as normalize_col
-from tabprep.functions.text import parse_unit_int, split_labels as split_labels_col
-from tabprep.operators.fuzzy import canonical_values, match_tokens, vocabulary_terms
+from tabprep.functions.text import is_unit_number, parse_unit_int, split_labels as split_labels_col
+from tabprep.operators.fuzzy import canonical_values, canonicalize_items, match_tokens, vocabulary_terms
 from tabprep.operators.labels import explode_labels as explode_items
-from tabprep.operators.labels import replace_values as replace_col
 from tabprep.operators.spread import spread
-from tabprep.plans.labels import label_fix_map
+from tabprep.plans.labels import fixed_diagnoses
 from tabprep.plans.sqltext import WS, lower_sql, trim_sql
 from tabprep.sources.tables import read_records, read_table
 
@@ -78,10 +77,7 @@ FROM items WHERE {trim_sql('item')} <> ''
 
 def replace_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct diagnosis cells folded (null as 'bilinmiyor'), then fixed by whole-cell replacement."""
-    fixes = label_fix_map(spark, root, "diagnosis")
-    values = spread(read_records(spark, root).select(F.col("diagnosis").alias("raw")).distinct())
-    folded = F.coalesce(normalize_col(F.col("raw")), F.lit("bilinmiyor"))
-    return values.select("raw", replace_col(folded, fixes).alias("replaced"))
+    return fixed_diagnoses(read_records(spark, root), read_table(spark, root, "label_fixes"))
 
 
 def fuzzy_vocab_match(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
@@ -97,6 +93,13 @@ def fuzzy_canonicalize(spark: SparkSession, root: str, threshold: float = FUZZY_
     return out.select("raw", F.col("cleaned").alias("canonical"))
 
 
+def fuzzy_canonicalize_items(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+    """Each distinct allergy cell as its comma items, each swapped for its vocabulary match."""
+    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
+    values = spread(read_records(spark, root).select(F.col("allergy").alias("raw")).distinct())
+    return values.select("raw", canonicalize_items(F.col("raw"), terms, threshold).alias("items"))
+
+
 def clean_allergies(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Each distinct allergy cell fuzzy-canonicalized and then folded."""
     terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
@@ -106,8 +109,8 @@ def clean_allergies(spark: SparkSession, root: str, threshold: float = FUZZY_THR
 def parse_duration_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct duration texts with their integer minutes, a validity flag and row counts."""
     counts = read_records(spark, root).groupBy("duration").agg(F.count(F.lit(1)).alias("n_rows"))
-    minutes = parse_unit_int(F.col("duration"))
-    return counts.select("duration", minutes.alias("minutes"), minutes.isNotNull().alias("valid"), "n_rows")
+    return counts.select("duration", parse_unit_int(F.col("duration")).alias("minutes"),
+                         is_unit_number(F.col("duration")).alias("valid"), "n_rows")
 
 
 PARSE_DURATION_MINUTES_SQL = f"""
@@ -115,7 +118,7 @@ WITH c AS (SELECT duration, count(*) AS n_rows FROM treatment_records GROUP BY d
 p AS (SELECT *, {trim_sql("replace(duration, 'Dakika', '')")} AS rest FROM c)
 SELECT duration,
   CASE WHEN regexp_full_match(rest, '[0-9]+') THEN TRY_CAST(rest AS INTEGER) END AS minutes,
-  coalesce(regexp_full_match(rest, '[0-9]+') AND TRY_CAST(rest AS INTEGER) IS NOT NULL, false) AS valid,
+  coalesce(regexp_full_match(rest, '[0-9]+'), false) AS valid,
   n_rows
 FROM p
 """

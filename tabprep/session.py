@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed around. AQE re-plans joins at runtime
 # (broadcasting small sides it has measured) and splits skewed join partitions;
@@ -32,12 +32,6 @@ def build_session(master: str | None = None, app_name: str = "tabprep", conf: di
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -62,3 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tabprep/{job}/{uuid.uuid4().hex}"
+
+
+def write_through(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Later steps start from the written table, read only the columns they use, and
+    Spark knows its size, so it broadcasts the table in joins exactly when it is small.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,18 +5,19 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.functions.text import clean_text, normalize_text, parse_unit_int, split_labels, strip_unit_to_int
+from tabprep.functions.text import clean_text, is_unit_number, normalize_text, parse_unit_int, split_labels, strip_unit_to_int
 from tabprep.operators import encode as E
 from tabprep.operators import missing as M
 from tabprep.operators import profile as P
 from tabprep.operators.embed import fit_pca
 from tabprep.operators.entity import entity_first_non_null, entity_value_union, first_row_per_key, group_concat
-from tabprep.operators.fuzzy import canonicalize
+from tabprep.operators.fuzzy import canonicalize, canonicalize_items
 from tabprep.operators.impute import group_mode
 from tabprep.operators.labels import replace_values
 from tabprep.operators.split import group_split
 
 TERMS = ["polen", "toz", "arveles", "coraspin", "sucuk", "novalgin", "yer fistigi", "voltaren", "gripin"]
+BASELINES = "column_name string, baseline string"
 
 
 def one_col(spark, values, dtype="string"):
@@ -31,6 +32,13 @@ def test_fuzzy_canonicalize_cases(spark):
     assert at80 == "voltaren"
 
 
+def test_fuzzy_items_match_without_spaces_and_over_two_words(spark):
+    terms = ["polen", "toz", "ev tozu", "yer fistigi"]
+    cells = ["Polen,Toz", "Pollen, Yer Fistigi", "Ev tozu", None, " , ,", "kedi,kedi"]
+    got = [r.x for r in one_col(spark, cells).orderBy("i").select(canonicalize_items(F.col("v"), terms).alias("x")).collect()]
+    assert got == [["polen", "toz"], ["polen", "yer fistigi"], ["ev tozu"], None, [], ["kedi", "kedi"]]
+
+
 def test_normalize_text_cases(spark):
     df = one_col(spark, ["Yer Fıstığı", "İ", "ﬁ", None, " ​x ", "ĞÜŞ"])
     got = [r.n for r in df.orderBy("i").select(normalize_text(F.col("v")).alias("n")).collect()]
@@ -49,14 +57,18 @@ def test_minutes_parsing(spark):
     df = one_col(spark, ["20 Dakika", "15  Dakika ", "30 DAKİKA", "20 dk", "", "Dakika", None, "45 Dakika."])
     got = [r.m for r in df.orderBy("i").select(parse_unit_int(F.col("v")).alias("m")).collect()]
     assert got == [20, 15, None, None, None, None, None, None]
+    # Digits too large for an int are a number all the same.
+    large = one_col(spark, ["99999999999 Dakika", "5\n", "5a"]).orderBy("i")
+    assert [r.m for r in large.select(parse_unit_int(F.col("v")).alias("m")).collect()] == [None, 5, None]
+    assert [r.m for r in large.select(is_unit_number(F.col("v")).alias("m")).collect()] == [True, True, False]
     with pytest.raises(Exception):
         one_col(spark, ["x Dakika"]).select(strip_unit_to_int(F.col("v"))).collect()
 
 
 def test_replace_values_is_whole_cell_one_pass(spark):
     df = one_col(spark, ["sag", "sag,sol", "diger", "x"])
-    mapping = {"sag": "sağ", "diger": "diğer", "diğer": "other"}
-    got = [r.r for r in df.orderBy("i").select(replace_values(F.col("v"), mapping).alias("r")).collect()]
+    fixes = spark.createDataFrame([("sag", "sağ"), ("diger", "diğer"), ("diğer", "other")], "source string, target string")
+    got = [r.v for r in replace_values(df, "v", fixes).orderBy("i").collect()]
     assert got == ["sağ", "sag,sol", "diğer", "x"]
 
 
@@ -101,28 +113,45 @@ def test_value_share_and_missing_ratio(spark):
 
 def test_one_hot_baseline_and_unseen(spark):
     fit = spark.createDataFrame([(1, "F"), (2, "M"), (3, "diğer")], "id int, sex string")
-    model = E.fit_one_hot(fit, ["sex"], {"sex": "diğer"})
+    model = E.fit_one_hot(fit, ["sex"], spark.createDataFrame([("sex", "diğer")], BASELINES))
     new = spark.createDataFrame([(1, "F"), (2, "diğer"), (3, "X")], "id int, sex string")
     long = {(r.id, r.feature) for r in model.transform_long(new, ["id"]).collect()}
     assert long == {(1, "sex_F")}
     assert sorted(r.feature for r in model.vocabulary.collect()) == ["sex_F", "sex_M"]
 
 
+def test_absent_baseline_is_an_error_that_names_it(spark):
+    fit = spark.createDataFrame([(1, "F"), (2, None)], "id int, sex string")
+    with pytest.raises(ValueError, match="'Diger' does not occur in column 'sex'"):
+        E.fit_one_hot(fit, ["sex"], spark.createDataFrame([("sex", "Diger"), ("other", "x")], BASELINES))
+
+
+def test_cells_keep_features_whose_names_differ_in_case(spark):
+    df = spark.createDataFrame([("Almanya",), ("ALMANYA",), (None,), ("base",)], "nationality string")
+    model = E.fit_one_hot(df, ["nationality"], spark.createDataFrame([("nationality", "base")], BASELINES))
+    cells = {r.raw: [tuple(x) for x in r.indicators] for r in model.transform_cells(df, "nationality").collect()}
+    assert cells == {"ALMANYA": [(0, 1)], "Almanya": [(1, 1)]}
+
+
 def test_multi_hot_merge_gives_two(spark):
     df = spark.createDataFrame([(1, "voltaren,volteren"), (2, "Volteren"), (3, "voltaren, voltaren")], "id int, allergy string")
-    model = E.fit_multi_hot(df, ["allergy"])
-    long = model.transform_long(df, ["id"])
-    merged = {(r.id, r.feature): r.value for r in E.merge_indicators(long, ["id"], {"allergy_volteren": "allergy_voltaren"}).collect()}
-    assert merged == {(1, "allergy_voltaren"): 2, (2, "allergy_voltaren"): 1, (3, "allergy_voltaren"): 1}
+    fixes = spark.createDataFrame([("allergy", "volteren", "voltaren"), ("chronic", "voltaren", "x")],
+                                  "column_name string, source string, target string")
+    model = E.fit_multi_hot(df, ["allergy"], fixes, first_pos=5)
+    assert {r.feature for r in model.vocabulary.collect()} == {"allergy_voltaren"}
+    cells = {r.raw: [tuple(x) for x in r.indicators] for r in model.transform_cells(df, "allergy").collect()}
+    assert cells == {"voltaren,volteren": [(5, 2)], "Volteren": [(5, 1)], "voltaren, voltaren": [(5, 1)]}
 
 
 def test_ordinal_and_label_codes(spark):
     codes = spark.createDataFrame([("1 Seans", 0), ("10 Seans", 8), ("37 Seans", 22)], "sessions string, code int")
     df = one_col(spark, ["1 Seans", "10 Seans", "37 Seans", "9 Seans"])
-    got = [r.c for r in df.orderBy("i").select(E.ordinal_codes(F.col("v"), codes).alias("c")).collect()]
+    got = [r.code for r in E.join_codes(df, "v", codes.withColumnRenamed("sessions", "v")).orderBy("i").collect()]
     assert got == [0, 8, 22, None]
     enc = {r.v: r.code for r in E.fit_label_encoder(one_col(spark, ["1 Seans", "2 Seans", "10 Seans"]), "v").collect()}
     assert enc == {"1 Seans": 0, "2 Seans": 2, "10 Seans": 1}
+    unseen = E.unseen_values(one_col(spark, ["1 Seans", "x", "x", None]), "v", codes.withColumnRenamed("sessions", "v"))
+    assert [tuple(r) for r in unseen.collect()] == [("x", 2)]
 
 
 def test_standard_scale(spark):
