@@ -2,9 +2,10 @@
 
 Two zstandard dictionaries are trained, one on what sets toxic texts apart and one
 on ordinary text. Every word of a text is a window that is compressed with both. A
-word that gets much shorter with the toxic dictionary resembles toxic text, also in
-a form that training never had. The largest difference in a text gives its score,
-as calibrated on labelled texts.
+word that gets short with the toxic dictionary, and much shorter than with the other,
+resembles toxic text, also in a form that training never had. How telling each pair of
+lengths is, and the score that a text's two most telling words give, are calibrated on
+labelled texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from heapq import nlargest
 from math import log
 from typing import NamedTuple
 
@@ -38,15 +40,22 @@ MAX_CACHED_WORDS = 500_000
 STEM_LETTERS = range(3, 10)
 LEAST_RATIO = 10
 LEAST_EVIDENCE = 20.0
-# Differences in bytes that are told apart.
-STEPS = 12
+# Segments that training picks for a dictionary: about a word's length, and the shortest match that counts.
+SEGMENT_BYTES, MATCH_BYTES = 32, 8
+# Lengths with the toxic dictionary, and bytes saved by it, that are told apart.
+LENGTHS, SAVINGS = 31, 21
+# Texts that must have a pair of lengths for it to be rated on its own.
+LEAST_TEXTS = 3
+# Steps to a unit of evidence, and steps in all, for which a score is calibrated.
+STEPS_PER_UNIT, STEPS = 4, 60
 FOLDS, HELD_OUT = 5, 0
 
 
 class ToxicModel(NamedTuple):
     toxic: bytes
     ordinary: bytes
-    calibrated: np.ndarray  # score by largest difference, from 0 to STEPS
+    telling: list[float]  # evidence of toxicity by a word's pair of lengths
+    calibrated: np.ndarray  # score by the evidence of a text's two most telling words, in steps
 
 
 def words_of(text: str | None) -> list[str]:
@@ -87,17 +96,20 @@ def _dictionary(words: list[str]) -> bytes:
     """A dictionary trained on words taken evenly from ``words``, or those words where they are too few to train one."""
     samples = [LEAD + f" {w} ".encode() for w in words[::-(-len(words) // DICTIONARY_WORDS)]]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=MATCH_BYTES).as_bytes()
     except zstandard.ZstdError:
         return b"".join(dict.fromkeys(samples))[-DICTIONARY_BYTES:] + LEAD
 
 
-class Differences(dict):
-    """Bytes that each word saves with the toxic dictionary, remembered; emptied when full."""
+class WordLengths(dict):
+    """Each word's pair of lengths, remembered; emptied when full.
 
-    def __init__(self, model: ToxicModel):
+    A pair is one number: compressed length with the toxic dictionary times SAVINGS, plus the bytes that it saves.
+    """
+
+    def __init__(self, toxic: bytes, ordinary: bytes):
         super().__init__()
-        self.toxic, self.ordinary = map(self._sizes, (model.toxic, model.ordinary))
+        self.toxic, self.ordinary = map(self._sizes, (toxic, ordinary))
 
     @staticmethod
     def _sizes(content: bytes) -> Callable[[bytes], int]:
@@ -112,11 +124,39 @@ class Differences(dict):
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
         window = LEAD + f" {word} ".encode()
-        self[word] = value = min(STEPS, max(0, self.ordinary(window) - self.toxic(window)))
+        length = self.toxic(window)
+        saved = self.ordinary(window) - length
+        self[word] = value = min(length, LENGTHS - 1) * SAVINGS + min(max(saved, 0), SAVINGS - 1)
         return value
 
-    def largest(self, text: str | None) -> int:
-        return max(map(self.__getitem__, words_of(text)), default=0)
+
+def _telling_lengths(toxic: list[list[str]], ordinary: list[list[str]], lengths: WordLengths) -> list[float]:
+    """Log-likelihood ratio of a toxic text for each pair of lengths that one of its words has; 0 where it isn't higher.
+
+    A pair that hardly any text has takes the ratio of all pairs that are at least as short and save as much.
+    """
+    own, further = [], []
+    for texts in (toxic, ordinary):
+        with_pair, with_further = np.zeros((2, LENGTHS, SAVINGS))
+        for words in texts:
+            has = np.zeros((LENGTHS, SAVINGS), dtype=bool)
+            has.flat[list({lengths[w] for w in words})] = True
+            with_pair += has
+            has = np.logical_or.accumulate(has, axis=0)
+            with_further += np.logical_or.accumulate(has[:, ::-1], axis=1)[:, ::-1]
+        own.append(with_pair)
+        further.append(with_further)
+    in_toxic, in_ordinary = np.where(sum(own) < LEAST_TEXTS, further, own)
+    ratio = (in_toxic + 0.1) / (len(toxic) + 1) / ((in_ordinary + 0.5) / (len(ordinary) + 1))
+    # A word that the toxic dictionary doesn't shorten tells nothing.
+    ratio[:, 0] = 1
+    return np.maximum(0, np.log(ratio)).ravel().tolist()
+
+
+def _steps(text: str | None, lengths: WordLengths, telling: list[float]) -> int:
+    """Evidence of the two most telling words of a text, in steps."""
+    pairs = map(lengths.__getitem__, set(words_of(text)))
+    return min(STEPS, int(sum(nlargest(2, map(telling.__getitem__, pairs))) * STEPS_PER_UNIT))
 
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicModel | None:
@@ -129,10 +169,11 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicModel | None:
     telling = [w for words in toxic for w in words if any(w[:n] in stems for n in STEM_LETTERS)]
     if not telling:
         return None
-    model = ToxicModel(_dictionary(telling), _dictionary([w for words in ordinary for w in words]), np.zeros(0))
-    differences = Differences(model)
-    found = np.array([differences.largest(t) for t in texts])
-    # The share of toxic texts at each difference, evened out so that it never falls as the difference rises.
+    dictionaries = _dictionary(telling), _dictionary([w for words in ordinary for w in words])
+    lengths = WordLengths(*dictionaries)
+    evidence = _telling_lengths(toxic, ordinary, lengths)
+    found = np.array([_steps(t, lengths, evidence) for t in texts])
+    # The share of toxic texts at each step, evened out so that it never falls as the evidence rises.
     blocks: list[list[float]] = []
     for step in range(STEPS + 1):
         at = found == step
@@ -140,7 +181,7 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicModel | None:
         while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
             blocks[-1] = [x + y for x, y in zip(blocks[-1], last)]
-    return model._replace(calibrated=np.concatenate([np.full(int(n), a / b) for a, b, n in blocks]))
+    return ToxicModel(*dictionaries, evidence, np.concatenate([np.full(int(n), a / b) for a, b, n in blocks]))
 
 
 def toxicity(model: ToxicModel | None, text: Column) -> Column:
@@ -150,9 +191,9 @@ def toxicity(model: ToxicModel | None, text: Column) -> Column:
 
     @pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        differences = Differences(model)
+        lengths = WordLengths(model.toxic, model.ordinary)
         for texts in batches:
-            yield pd.Series(model.calibrated[[differences.largest(t) for t in texts]], dtype="float64")
+            yield pd.Series(model.calibrated[[_steps(t, lengths, model.telling) for t in texts]], dtype="float64")
 
     return scores(text)
 
