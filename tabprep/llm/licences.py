@@ -3,8 +3,8 @@
 All rolling word pairs of the texts are joined by hash to their positions in the
 templates. A statement lines up with its template on one diagonal (text position
 minus template position). Matches are counted by diagonal, neighbouring diagonals
-are merged so that a word more or less does no harm, and the merged spans are
-verified by how much of the template they cover.
+are merged so that a word more or less does no harm to a sentence, and the merged
+spans are verified by how much of the template they cover. Names must match in full.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Longer statements and names, matched with small changes, and their labels.
-STATEMENTS = {
+# More names, which must match word for word too: one word tells many of them apart.
+NAMES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
@@ -36,11 +36,18 @@ STATEMENTS = {
     "cc by nd": "cc-by-nd",
     "apache license version 2 0": "apache-2.0",
     "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license gpl version 2": "gpl-2.0",
+    "the general public license version 2": "gpl-2.0",
     "gnu general public license version 3": "gpl-3.0",
+    "gnu general public license gpl version 3": "gpl-3.0",
+    "the general public license version 3": "gpl-3.0",
+}
+# Sentences of licences, matched with small changes, and their labels.
+STATEMENTS = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
-# Diagonals this close are merged, and this share of a template's word pairs must match.
+# Diagonals of a sentence this close are merged, and this share of its word pairs must match.
 MERGE_WORDS = 2
 COVERAGE = 0.8
 
@@ -48,12 +55,13 @@ COVERAGE = 0.8
 def _template_pairs(spark: SparkSession) -> DataFrame:
     """Every word pair of every template: a fixed table of some hundred rows."""
     rows = []
-    for phrases, base in ((PHRASES, True), (STATEMENTS, False)):
+    for phrases, base, exact in ((PHRASES, True, True), (NAMES, False, True), (STATEMENTS, False, False)):
         for phrase, label in phrases.items():
             words = phrase.split()
-            rows += [(a, b, phrase, label, base, at, len(words) - 1) for at, (a, b) in enumerate(zip(words, words[1:]))]
+            rows += [(a, b, phrase, label, base, exact, at, len(words) - 1)
+                     for at, (a, b) in enumerate(zip(words, words[1:]))]
     return (spark.createDataFrame(rows, "first_in string, second_in string, template string, label string, "
-                                        "base boolean, template_at int, template_pairs int")
+                                        "base boolean, exact boolean, template_at int, template_pairs int")
             .withColumn("pair_hash", F.xxhash64("first_in", "second_in")))
 
 
@@ -78,17 +86,17 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   & (F.col("second") == F.col("second_in")), "left")
             .filter(F.col("template").isNotNull() | F.col("second").isNull()))
     votes = (hits.withColumn("diagonal", F.col("at") - F.col("template_at"))
-             .groupBy("row", "id", "n_words", "template", "label", "base", "template_pairs", "diagonal")
+             .groupBy("row", "id", "n_words", "template", "label", "base", "exact", "template_pairs", "diagonal")
              .agg(F.collect_set("template_at").alias("covered")))
-    # A phrase must match in full on its own diagonal; statements may move over a few.
+    # Phrases and names must match in full on their own diagonal; statements may move over a few.
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > MERGE_WORDS)
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > MERGE_WORDS)
     merged = (votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-              .groupBy("row", "id", "n_words", "template", "label", "base", "template_pairs", "span")
+              .groupBy("row", "id", "n_words", "template", "label", "base", "exact", "template_pairs", "span")
               .agg(F.min("diagonal").alias("start"),
                    F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_covered")))
     coverage = F.col("n_covered") / F.col("template_pairs")
-    found = F.when(F.when(F.col("base"), coverage == 1).otherwise(coverage >= COVERAGE),
+    found = F.when(F.when(F.col("exact"), coverage == 1).otherwise(coverage >= COVERAGE),
                    F.struct(F.greatest("start", F.lit(0)).cast("long").alias("start"), "template", "label", "base",
                             coverage.alias("coverage")))
     return merged.groupBy("row", "id", "n_words").agg(F.sort_array(F.collect_list(found)).alias("spans")).drop("row")

@@ -37,3 +37,18 @@ def test_odd_texts(spark):
         assert (r.n_words, len(starts), min(starts, default=None), max(starts, default=None)) == plain(texts[r.id])[:4]
     assert {s.label for r in got if r.id == 8 for s in r.spans} == {"bsd"}
     assert scan_licences(docs.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("GNU General Public License, version 3.", {"gpl", "gpl-3.0"}),
+    ("GNU General Public License, version 2.", {"gpl", "gpl-2.0"}),
+    ("GNU General Public License (GPL), version 2", {"gpl", "gpl-2.0"}),
+    ("the General Public License version 3", {"gpl-3.0"}),
+    ("GNU Lesser General Public License version 3", {"lgpl"}),
+    ("GNU Affero General Public License version 3", {"agpl"}),
+    ("GNU General Public License version 2 or version 3", {"gpl", "gpl-2.0"}),
+    ("Apache License, Version 2.0", {"apache", "apache-2.0"}),
+    ("Apache License, Version 1.0", {"apache"})])
+def test_versions_are_told_apart(spark, text, labels):
+    row, = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {s.label for s in row.spans} == labels
