@@ -4,9 +4,10 @@ A long text is cut into chunks that overlap. The chunks are pre-tokenised in
 parallel. A chunk starts in the middle of a word, so its first boundaries may be
 wrong; from the first boundary that it shares with the chunk before it, both see
 the same pre-tokens. The text is cut there, and the pieces are encoded in
-parallel. Where an overlap holds no shared boundary (one word longer than the
-overlap), the chunks from there on are joined again and encoded as one piece, so
-the ids always equal those of encoding the text at once.
+parallel. Boundaries after white space are no cuts: how white space is split
+depends on whether a word follows. Where an overlap holds no such boundary (one
+word longer than the overlap), the chunks from there on are joined again and
+encoded as one piece, so the ids always equal those of encoding the text at once.
 """
 
 from __future__ import annotations
@@ -78,14 +79,15 @@ def _chunks(chunk_chars: int, overlap_chars: int):
 
 
 def _seams(chunk_chars: int, overlap_chars: int):
-    """Boundaries in the overlap at a chunk's head, and in the one at its tail, from each overlap's start."""
+    """Boundaries to cut at in the overlap at a chunk's head, and in the one at its tail, from each overlap's start."""
 
     @pandas_udf("head array<int>, tail array<int>")
     def seams(chunks: pd.Series) -> pd.DataFrame:
         pattern = regex.compile(SPLIT_PATTERN)
         heads, tails = [], []
         for chunk in chunks:
-            starts = np.fromiter((m.start() for m in pattern.finditer(chunk)), dtype=np.int32)
+            starts = np.fromiter((m.start() for m in pattern.finditer(chunk)
+                                  if not chunk[m.start() - 1:m.start()].isspace()), dtype=np.int32)
             starts = starts[(starts <= len(chunk) - LOOK_AHEAD)]
             heads.append(starts[(starts > 0) & (starts < overlap_chars)])
             tails.append(starts[starts > chunk_chars] - chunk_chars)

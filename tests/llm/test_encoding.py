@@ -31,6 +31,13 @@ def test_chunked_ids_equal_whole_ids(spark, vocabulary, chunk, overlap):
         assert bytes(r["back"]) == text.encode() and r["piece"] == -r["row"]
 
 
+def test_blank_lines_at_every_offset_of_a_chunk(spark, vocabulary):
+    texts = ["x" * i + "word\n\nword  word\n\n\nword" * 3 for i in range(16)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.token_ids for r in encode_texts(docs, vocabulary, chunk_chars=16, overlap_chars=12).collect()}
+    assert got == {t: vocabulary.encoding().encode_ordinary(t) for t in texts}
+
+
 def test_ids_column_replaces_one_of_that_name(spark, vocabulary):
     docs = spark.createDataFrame([("old", "ab " * 50), ("old", "b")], "token_ids string, text string")
     got = encode_texts(docs, vocabulary, chunk_chars=20, overlap_chars=10)
