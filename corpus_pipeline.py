@@ -25,16 +25,25 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(model.score(F.col("text")) >= 0.5)
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``place``, which no two rows share: by id, rows without one last, then by place in the written table."""
+    return docs.withColumn("place", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row")))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal text."""
-    kept = exact.duplicate_groups(docs).filter("kept").select("id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.id), "left_semi")
+    """Keep one row of each group with equal text."""
+    docs = with_place(docs)
+    kept = exact.duplicate_groups(docs, "place").filter("kept").select("id")
+    return docs.join(kept, docs.place == kept.id, "left_semi").drop("place")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with nearly equal fingerprints."""
-    kept = simhash.near_duplicate_groups(docs).filter(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.id), "left_semi")
+    """Keep one row of each group with nearly equal fingerprints."""
+    docs = with_place(docs)
+    kept = simhash.near_duplicate_groups(docs, "place").filter(F.col("id") == F.col("component")).select("id")
+    return docs.join(kept, docs.place == kept.id, "left_semi").drop("place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The pipeline as a whole: what each stage keeps."""
 
+import pytest
+
 import corpus_pipeline
 from tabprep.llm.storage import materialise
 
@@ -19,3 +21,12 @@ def test_stages(spark, sf001):
     assert kept.filter("toxic = 0 and quality = 1").count() >= 0.5 * labels.filter("toxic = 0 and quality = 1").count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark, stage):
+    rows = [(2, "one text twice"), (2, "one text twice"), (None, "no id at all"), (None, "no id at all"),
+            (None, "some have an id"), (7, "some have an id"), (5, "some have an id"), (2, "same id but another text")]
+    docs = materialise(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "test")
+    got = stage(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[2], rows[6], rows[7]]))
