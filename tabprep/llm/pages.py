@@ -34,6 +34,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 ENDED_BY_BLOCKS = {"p"}
 BOILERPLATE_ELEMENTS = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 CONTENT_ELEMENTS = {"article", "main"}
+# Attributes of these say what the page has besides its text, such as "has-sidebar", not what they are.
+WHOLE_ELEMENTS = CONTENT_ELEMENTS | {"html", "body"}
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
@@ -110,7 +112,7 @@ def blocks_of(html: str) -> list[Block]:
         links += name == "a"
         _, _, boilerplate, content = stack[-1]
         stack.append((name, elements, boilerplate or name in BOILERPLATE_ELEMENTS and not (name == "header" and content)
-                      or not words.isdisjoint(BOILERPLATE_WORDS), content or name in CONTENT_ELEMENTS))
+                      or name not in WHOLE_ELEMENTS and not words.isdisjoint(BOILERPLATE_WORDS), content or name in CONTENT_ELEMENTS))
     say(html[at:])
     return [b for b in blocks if b.text]
 
