@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import normalize_text, split_labels, trim_ws
-from tabprep.operators.fuzzy import apply_canonical, canonical_values, vocabulary_terms
+from tabprep.operators.fuzzy import apply_canonical, canonical_values
 from tabprep.operators.impute import fill_group_mode, group_mode
 from tabprep.operators.labels import (explode_labels, keep_top_labels as keep_top, label_prevalence,
                                       label_prevalence_by_group, pair_prevalence, replace_values, top_k)
+from tabprep.operators.similar import similar_pairs
 from tabprep.operators.spread import spread
 from tabprep.plans.sqltext import lower_sql, trim_sql
+from tabprep.session import write_through
 from tabprep.sources.tables import read_records, read_table
 
 def fixed_diagnoses(records: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ SELECT label, sex, count(*) AS patients FROM per GROUP BY label, sex
 def allergy_prevalence(spark: SparkSession, root: str, threshold: float = 80) -> DataFrame:
     """Distinct patients per cleaned allergy label (fuzzy-matched, then folded); none counts as 'yok'."""
     records = read_records(spark, root).where(F.col("sex").isNotNull()).select("patient_id", "allergy").distinct()
-    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
+    terms = read_table(spark, root, "allergy_terms")
     mapping = canonical_values(records, "allergy", terms, threshold, normalize=True)
     cleaned = apply_canonical(records, "allergy", mapping)
     cells = cleaned.select("patient_id", F.coalesce("allergy", F.lit("yok")).alias("allergy")).distinct()
@@ -180,3 +182,24 @@ labels AS (SELECT DISTINCT rid, patient_id, column_name, {trim_sql(lower_sql('it
 SELECT column_name, label, count(*) AS records, count(DISTINCT patient_id) AS patients
 FROM labels WHERE label <> '' GROUP BY column_name, label
 """
+
+
+def misspelt_label_candidates(spark: SparkSession, root: str, threshold: float = 85) -> DataFrame:
+    """Pairs of similar disease, allergy or diagnosis labels: likely misspellings, for drawing up the label fixes.
+
+    ``label`` is the one that fewer patients have, so likelier the misspelt one (in a tie, the later by code point).
+    """
+    columns = ["chronic", "allergy", "diagnosis"]
+    cells = read_records(spark, root).select("patient_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])).alias("kv"))
+    held = cells.select("patient_id", "kv.column_name", F.explode(split_labels(F.col("kv.cell"))).alias("text"))
+    labels = write_through(held.groupBy("column_name", "text").agg(F.count_distinct("patient_id").alias("patients")), "labels")
+    pairs = similar_pairs(labels, None, threshold, ["column_name"])
+    both = (pairs.join(labels.select("column_name", "text", F.struct("patients", F.col("text").alias("label")).alias("a")), ["column_name", "text"])
+            .join(labels.select("column_name", F.col("text").alias("other"), F.struct("patients", F.col("text").alias("label")).alias("b")),
+                  ["column_name", "other"]))
+    # ``a`` comes first by code point, so it is the label only if fewer patients have it.
+    fewer = F.col("a.patients") < F.col("b.patients")
+    label, similar = F.when(fewer, F.col("a")).otherwise(F.col("b")), F.when(fewer, F.col("b")).otherwise(F.col("a"))
+    return both.select("column_name", label["label"].alias("label"), similar["label"].alias("similar_label"), "similarity",
+                       label["patients"].alias("patients"), similar["patients"].alias("similar_patients"))

@@ -1,8 +1,8 @@
 """Text jobs: each maps the distinct values of a column to their cleaned form.
 
-Working on distinct values keeps the Python fold and the higher-order LCS
-expressions off the per-row path; a record table picks the results up with a
-join on the raw value.
+Working on distinct values keeps the Python fold and the similarity join off
+the per-row path; a record table picks the results up with a join on the raw
+value.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.text import clean_text as clean_text_col
 from tabprep.functions.text import normalize_text as normalize_col
 from tabprep.functions.text import is_unit_number, parse_unit_int, split_labels as split_labels_col
-from tabprep.operators.fuzzy import canonical_values, canonicalize_items, match_tokens, vocabulary_terms
+from tabprep.operators.fuzzy import canonical_items, canonical_values, match_tokens
 from tabprep.operators.labels import explode_labels as explode_items
 from tabprep.operators.spread import spread
 from tabprep.plans.labels import fixed_diagnoses
@@ -82,27 +82,23 @@ def replace_values(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_vocab_match(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Each distinct allergy token with the first vocabulary term reaching the similarity threshold."""
-    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
-    return match_tokens(read_records(spark, root), "allergy", terms, threshold)
+    return match_tokens(read_records(spark, root), "allergy", read_table(spark, root, "allergy_terms"), threshold)
 
 
 def fuzzy_canonicalize(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Each distinct allergy cell rewritten token by token with its vocabulary matches."""
-    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
-    out = canonical_values(read_records(spark, root), "allergy", terms, threshold)
+    out = canonical_values(read_records(spark, root), "allergy", read_table(spark, root, "allergy_terms"), threshold)
     return out.select("raw", F.col("cleaned").alias("canonical"))
 
 
 def fuzzy_canonicalize_items(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Each distinct allergy cell as its comma items, each swapped for its vocabulary match."""
-    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
-    values = spread(read_records(spark, root).select(F.col("allergy").alias("raw")).distinct())
-    return values.select("raw", canonicalize_items(F.col("raw"), terms, threshold).alias("items"))
+    return canonical_items(read_records(spark, root), "allergy", read_table(spark, root, "allergy_terms"), threshold)
 
 
 def clean_allergies(spark: SparkSession, root: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Each distinct allergy cell fuzzy-canonicalized and then folded."""
-    terms = vocabulary_terms(read_table(spark, root, "allergy_terms"))
+    terms = read_table(spark, root, "allergy_terms")
     return canonical_values(read_records(spark, root), "allergy", terms, threshold, normalize=True)
 
 

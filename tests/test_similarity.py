@@ -1,8 +1,15 @@
+"""The similarity join against comparing all pairs."""
+
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tabprep.functions.similarity import first_match, indel_similarity, lcs_length
+from tabprep.functions.similarity import common_length, indel_similarity
+from tabprep.operators.fuzzy import match_tokens
+from tabprep.operators.similar import similar_pairs
+from tabprep.plans.labels import misspelt_label_candidates
+from tabprep.sources.tables import read_records
 
 
 def _lcs(a, b):
@@ -15,35 +22,78 @@ def _lcs(a, b):
     return prev[-1]
 
 
+def _similar(a, b, threshold):
+    return bool(a and b) and 200 * _lcs(a, b) >= threshold * (len(a) + len(b))
+
+
+def _misspelt_words(seed, n=60):
+    """Made-up words, each with some misspelt forms; some are long, some have marks outside the BMP."""
+    rng = random.Random(seed)
+    words = set()
+    for _ in range(n):
+        word = [rng.choice("abcdeğıİ ,😀") for _ in range(rng.choice([1, 2, 4, 6, 9, 14, 90]))]
+        for _ in range(4):
+            words.add("".join(word))
+            at = rng.randrange(len(word))
+            word[at:at + rng.randint(0, 2)] = rng.choices("abcde", k=rng.randint(0, 2))
+            word = word or ["a"]
+    return sorted(words)
+
+
 def test_known_scores(spark):
-    cases = [("volteren", "voltaren", 87.5), ("polen,", "polen", 90.91), ("toz,", "toz", 85.71),
+    cases = [("volteren", "voltaren", 87.5), ("polen,", "polen", 90.91), ("toz,", "toz", 85.71), ("", "", 0.0),
              ("polan", "polen", 80.0), ("fistigi", "yer fistigi", 77.78), ("polen,toz", "polen", 71.43)]
-    df = spark.createDataFrame([(a, b) for a, b, _ in cases], "a string, b string")
-    for a, b, expected in cases:
-        got = df.where(F.col("a") == a).select(indel_similarity(F.col("a"), b).alias("s")).first().s
-        assert round(got, 2) == expected
-
-
-def test_lcs_matches_brute_force_short_and_long_terms(spark):
-    rng = random.Random(7)
-    alphabet = "abcğıİ,"
-    tokens = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(40)]
-    terms = ["abc", "ğabıc", "a" * 5 + "bc" * 40]  # the last term exceeds one 64-bit word
-    df = spark.createDataFrame([(t,) for t in tokens], "t string")
-    rows = df.select("t", *[lcs_length(F.col("t"), term).alias(f"l{i}") for i, term in enumerate(terms)]).collect()
-    for r in rows:
-        for i, term in enumerate(terms):
-            assert r[f"l{i}"] == _lcs(r.t, term), (r.t, term)
-
-
-def test_first_match_is_first_in_order_not_best(spark):
-    df = spark.createDataFrame([("toz,",), ("volteren",), ("polan",)], "t string")
-    terms = ["polen", "toz", "voltaren"]
-    got = {r.t: (r.m.term, r.m.score) for r in df.select("t", first_match(F.col("t"), terms, 85).alias("m")).collect()}
-    assert got["toz,"][0] == "toz"
-    assert got["volteren"] == ("voltaren", 87.5)
-    assert got["polan"] == (None, None)
-    # 'abcd' reaches 85 against both terms; the earlier term wins even though the later one is exact.
-    df2 = spark.createDataFrame([("abcd",)], "t string")
-    m = df2.select(first_match(F.col("t"), ["abcde", "abcd"], 85).alias("m")).first().m
-    assert m.term == "abcde"
+    df = spark.createDataFrame(cases, "a string, b string, s double")
+    assert all(round(r.got, 2) == r.s for r in df.select("s", indel_similarity(F.col("a"), F.col("b")).alias("got")).collect())
+
+
+def test_common_length_of_short_and_long_strings():
+    words = _misspelt_words(7, 20)
+    assert all(common_length(a, b) == _lcs(a, b) for a in words for b in words)
+
+
+@pytest.mark.parametrize("threshold", [60, 74, 75, 85, 92.5, 100])
+def test_no_similar_pair_is_missed(spark, threshold):
+    words = _misspelt_words(int(threshold))
+    table = spark.createDataFrame([(w, i % 2) for i, w in enumerate(words)] + [(None, 0), ("", 1)], "text string, side int")
+    got = {(r.text, r.other): r.similarity for r in similar_pairs(table, None, threshold).collect()}
+    assert set(got) == {(a, b) for i, a in enumerate(words) for b in words[i + 1:] if _similar(a, b, threshold)}
+    assert all(s == 200 * _lcs(*pair) / sum(map(len, pair)) for pair, s in got.items())
+    sides = [table.where(F.col("side") == i) for i in (0, 1)]
+    across = [(r.text, r.other) for r in similar_pairs(*sides, threshold).collect()]
+    assert sorted(across) == sorted((a, b) for a in words[::2] for b in words[1::2] if _similar(a, b, threshold))
+
+
+def test_pairs_only_within_equal_keys(spark):
+    table = spark.createDataFrame([(1, "polen"), (1, "pollen"), (2, "polen"), (2, "toz"), (None, "pollen")], "k int, text string")
+    assert [tuple(r)[:3] for r in similar_pairs(table, None, 85, ["k"]).collect()] == [(1, "polen", "pollen")]
+
+
+def test_match_is_first_in_order_not_best(spark):
+    tokens = _misspelt_words(3)
+    terms = [w for w in _misspelt_words(3)[::3] if w] + ["abcde", "abcd", "abcd"]
+    random.Random(1).shuffle(terms)
+    cells = spark.createDataFrame([(t,) for t in [*tokens, "abcd", None]], "v string")
+    vocabulary = spark.createDataFrame([*enumerate(terms), (99, None)], "term_pos int, term string")
+    got = {r.token: r.term for r in match_tokens(cells, "v", vocabulary).collect()}
+    assert len(got) > 50 and any(got.values())
+    assert got == {t: next((w for w in terms if _similar(t, w, 85)), None) for t in got}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_misspelt_labels(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
+    patients = {}
+    for r in read_records(spark, root).select("patient_id", "chronic", "allergy", "diagnosis").distinct().collect():
+        for column in ("chronic", "allergy", "diagnosis"):
+            for item in (r[column] or "").split(","):
+                if item.strip():
+                    patients.setdefault((column, item.strip().lower()), set()).add(r.patient_id)
+    counts = {k: len(v - {None}) for k, v in patients.items()}
+    want = set()
+    for (column, a), n in counts.items():
+        for (other, b), m in counts.items():
+            if column == other and a != b and (n, b) < (m, a) and _similar(a, b, 85):
+                want.add((column, a, b, 200 * _lcs(a, b) / (len(a) + len(b)), n, m))
+    got = [tuple(r) for r in misspelt_label_candidates(spark, root).collect()]
+    assert len(got) == len(want) and set(got) == want and want

@@ -11,7 +11,7 @@ from tabprep.operators import missing as M
 from tabprep.operators import profile as P
 from tabprep.operators.embed import fit_pca
 from tabprep.operators.entity import entity_first_non_null, entity_value_union, first_row_per_key, group_concat
-from tabprep.operators.fuzzy import canonicalize, canonicalize_items
+from tabprep.operators.fuzzy import canonical_items, canonical_values
 from tabprep.operators.impute import group_mode
 from tabprep.operators.labels import replace_values
 from tabprep.operators.split import group_split
@@ -24,19 +24,23 @@ def one_col(spark, values, dtype="string"):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {dtype}")
 
 
+def vocabulary(spark, terms):
+    return one_col(spark, terms).toDF("term_pos", "term")
+
+
 def test_fuzzy_canonicalize_cases(spark):
-    df = one_col(spark, ["Volteren", "GRİPİN", "Polen, Toz", "Polen,Toz", None, "Voltaren,Toz", "   "])
-    got = [r.c for r in df.orderBy("i").select(canonicalize(F.col("v"), TERMS, 85).alias("c")).collect()]
-    assert got == ["voltaren", "gripin", "polen toz", "polen,toz", None, "voltaren,toz", ""]
-    at80 = df.where(F.col("i") == 5).select(canonicalize(F.col("v"), TERMS, 80).alias("c")).first().c
-    assert at80 == "voltaren"
+    cells = ["Volteren", "GRİPİN", "Polen, Toz", "Polen,Toz", None, "Voltaren,Toz", "   "]
+    df, terms = one_col(spark, cells), vocabulary(spark, TERMS)
+    got = {r.raw: r.cleaned for r in canonical_values(df, "v", terms, 85).collect()}
+    assert got == dict(zip(cells, ["voltaren", "gripin", "polen toz", "polen,toz", None, "voltaren,toz", ""]))
+    assert canonical_values(df.where("i = 5"), "v", terms, 80).first().cleaned == "voltaren"
 
 
 def test_fuzzy_items_match_without_spaces_and_over_two_words(spark):
-    terms = ["polen", "toz", "ev tozu", "yer fistigi"]
+    terms = vocabulary(spark, ["polen", "toz", "ev tozu", "yer fistigi"])
     cells = ["Polen,Toz", "Pollen, Yer Fistigi", "Ev tozu", None, " , ,", "kedi,kedi"]
-    got = [r.x for r in one_col(spark, cells).orderBy("i").select(canonicalize_items(F.col("v"), terms).alias("x")).collect()]
-    assert got == [["polen", "toz"], ["polen", "yer fistigi"], ["ev tozu"], None, [], ["kedi", "kedi"]]
+    got = {r.raw: r["items"] for r in canonical_items(one_col(spark, cells), "v", terms).collect()}
+    assert got == dict(zip(cells, [["polen", "toz"], ["polen", "yer fistigi"], ["ev tozu"], None, [], ["kedi", "kedi"]]))
 
 
 def test_normalize_text_cases(spark):
