@@ -191,7 +191,7 @@ def misspelt_label_candidates(spark: SparkSession, root: str, threshold: float =
     """
     columns = ["chronic", "allergy", "diagnosis"]
     cells = read_records(spark, root).select("patient_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])).alias("kv"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])).alias("kv")).distinct()
     held = cells.select("patient_id", "kv.column_name", F.explode(split_labels(F.col("kv.cell"))).alias("text"))
     labels = write_through(held.groupBy("column_name", "text").agg(F.count_distinct("patient_id").alias("patients")), "labels")
     pairs = similar_pairs(labels, None, threshold, ["column_name"])

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed around. AQE re-plans joins at runtime
@@ -67,3 +71,13 @@ def write_through(df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(*jobs: Callable[[], Any]) -> list:
+    """Run jobs that don't depend on each other at the same time; their results, in order.
+
+    Jobs over distinct values or fitted state are small, and one at a time would leave most cores idle.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        return [f.result() for f in [pool.submit(inherit(job)) for job in jobs]]
