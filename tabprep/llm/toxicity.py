@@ -2,10 +2,11 @@
 
 Two zstandard dictionaries are trained, one on what sets toxic texts apart and one
 on ordinary text. Every word of a text is a window that is compressed with both. A
-word that gets short with the toxic dictionary, and much shorter than with the other,
-resembles toxic text, also in a form that training never had. How telling each pair of
-lengths is, and the score that a text's two most telling words give, are calibrated on
-labelled texts.
+window that gets short with the toxic dictionary, and much shorter than with the other,
+resembles toxic text, also in a form that training never had. Where toxic texts also
+differ by phrases of ordinary words, every two words in a row are a window too. How
+telling each pair of lengths is, and the score that a text's two most telling windows
+give, are calibrated on labelled texts.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ class ToxicModel(NamedTuple):
     toxic: bytes
     ordinary: bytes
     telling: list[float]  # evidence of toxicity by a word's pair of lengths
-    calibrated: np.ndarray  # score by the evidence of a text's two most telling words, in steps
+    calibrated: np.ndarray  # score by the evidence of a text's two most telling windows, in steps
+    phrases: bool  # whether two words in a row are a window too
 
 
 def words_of(text: str | None) -> list[str]:
@@ -71,25 +73,33 @@ def _copies_removed(texts: list[list[str]]) -> list[list[str]]:
     return list(seen.values())
 
 
-def telling_stems(toxic: list[list[str]], ordinary: list[list[str]]) -> set[str]:
-    """Word beginnings that occur in far more toxic texts than in ordinary ones, for their number."""
+def beginnings(words: list[str]) -> set[str]:
+    return {w[:n] for w in set(words) for n in STEM_LETTERS if n <= len(w)}
+
+
+def word_pairs(words: list[str]) -> set[str]:
+    return set(map(" ".join, zip(words, words[1:])))
+
+
+def telling_features(toxic: list[list[str]], ordinary: list[list[str]], features: Callable[[list[str]], set[str]]) -> set[str]:
+    """Features that occur in far more toxic texts than in ordinary ones, for their number."""
     def texts_with(texts: list[list[str]]) -> Counter:
-        return Counter(stem for words in texts for stem in {w[:n] for w in set(words) for n in STEM_LETTERS if n <= len(w)})
+        return Counter(feature for words in texts for feature in features(words))
 
     def likelihood(k: int, n: int, p: float) -> float:
         return k * log(max(p, 1e-12)) + (n - k) * log(max(1 - p, 1e-12))
 
     in_toxic, in_ordinary, a, b = texts_with(toxic), texts_with(ordinary), len(toxic), len(ordinary)
-    stems = set()
-    for stem, k in in_toxic.items():
-        other = in_ordinary[stem]
+    found = set()
+    for feature, k in in_toxic.items():
+        other = in_ordinary[feature]
         if k / a >= LEAST_RATIO * (other + 0.5) / max(b, 1):
             both = (k + other) / (a + b)
             evidence = 2 * (likelihood(k, a, k / a) + likelihood(other, b, other / max(b, 1))
                             - likelihood(k, a, both) - likelihood(other, b, both))
             if evidence >= LEAST_EVIDENCE:
-                stems.add(stem)
-    return stems
+                found.add(feature)
+    return found
 
 
 def _dictionary(words: list[str]) -> bytes:
@@ -130,8 +140,8 @@ class WordLengths(dict):
         return value
 
 
-def _telling_lengths(toxic: list[list[str]], ordinary: list[list[str]], lengths: WordLengths) -> list[float]:
-    """Log-likelihood ratio of a toxic text for each pair of lengths that one of its words has; 0 where it isn't higher.
+def _telling_lengths(toxic: list[set[str]], ordinary: list[set[str]], lengths: WordLengths) -> list[float]:
+    """Log-likelihood ratio of a toxic text for each pair of lengths that one of its windows has; 0 where it isn't higher.
 
     A pair that hardly any text has takes the ratio of all pairs that are at least as short and save as much.
     """
@@ -153,26 +163,33 @@ def _telling_lengths(toxic: list[list[str]], ordinary: list[list[str]], lengths:
     return np.maximum(0, np.log(ratio)).ravel().tolist()
 
 
-def _steps(text: str | None, lengths: WordLengths, telling: list[float]) -> int:
-    """Evidence of the two most telling words of a text, in steps."""
-    pairs = map(lengths.__getitem__, set(words_of(text)))
+def _windows(words: list[str], phrases: bool) -> set[str]:
+    return set(words) | word_pairs(words) if phrases else set(words)
+
+
+def _steps(text: str | None, lengths: WordLengths, telling: list[float], phrases: bool) -> int:
+    """Evidence of the two most telling windows of a text, in steps."""
+    pairs = map(lengths.__getitem__, _windows(words_of(text), phrases))
     return min(STEPS, int(sum(nlargest(2, map(telling.__getitem__, pairs))) * STEPS_PER_UNIT))
 
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicModel | None:
-    """Dictionaries and calibration from labelled texts; None if nothing sets the toxic ones apart."""
+    """Dictionaries and calibration from labelled texts; None if they are all toxic or all ordinary."""
     split = {label: [words_of(t) for t, own in zip(texts, labels) if own == label] for label in (0, 1)}
     toxic, ordinary = _copies_removed(split[1]), _copies_removed(split[0])
     if not toxic or not ordinary:
         return None
-    stems = telling_stems(toxic, ordinary)
-    telling = [w for words in toxic for w in words if any(w[:n] in stems for n in STEM_LETTERS)]
-    if not telling:
-        return None
-    dictionaries = _dictionary(telling), _dictionary([w for words in ordinary for w in words])
+    stems = telling_features(toxic, ordinary, beginnings)
+    plain = [[w if stems.isdisjoint(beginnings([w])) else "" for w in words] for words in toxic]
+    pairs = {p for p in telling_features(plain, ordinary, word_pairs) if all(p.split(" "))}
+    telling = [w for words, rest in zip(toxic, plain) for w, own in zip(words, rest) if not own]
+    telling += [p for words in plain for p in map(" ".join, zip(words, words[1:])) if p in pairs]
+    # Without any such feature, all that toxic texts say is the best there is.
+    dictionaries = (_dictionary(telling or [w for words in toxic for w in words]),
+                    _dictionary([w for words in ordinary for w in words]))
     lengths = WordLengths(*dictionaries)
-    evidence = _telling_lengths(toxic, ordinary, lengths)
-    found = np.array([_steps(t, lengths, evidence) for t in texts])
+    evidence = _telling_lengths(*[[_windows(words, bool(pairs)) for words in own] for own in (toxic, ordinary)], lengths)
+    found = np.array([_steps(t, lengths, evidence, bool(pairs)) for t in texts])
     # The share of toxic texts at each step, evened out so that it never falls as the evidence rises.
     blocks: list[list[float]] = []
     for step in range(STEPS + 1):
@@ -181,7 +198,10 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicModel | None:
         while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
             blocks[-1] = [x + y for x, y in zip(blocks[-1], last)]
-    return ToxicModel(*dictionaries, evidence, np.concatenate([np.full(int(n), a / b) for a, b, n in blocks]))
+    calibrated = np.concatenate([np.full(int(n), a / b) for a, b, n in blocks])
+    # Classes are sampled evenly, but without any evidence a text is far likelier ordinary.
+    calibrated[0] = min(calibrated[0], 0.49)
+    return ToxicModel(*dictionaries, evidence, calibrated, bool(pairs))
 
 
 def toxicity(model: ToxicModel | None, text: Column) -> Column:
@@ -193,7 +213,7 @@ def toxicity(model: ToxicModel | None, text: Column) -> Column:
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lengths = WordLengths(model.toxic, model.ordinary)
         for texts in batches:
-            yield pd.Series(model.calibrated[[_steps(t, lengths, model.telling) for t in texts]], dtype="float64")
+            yield pd.Series(model.calibrated[[_steps(t, lengths, model.telling, model.phrases) for t in texts]], dtype="float64")
 
     return scores(text)
 

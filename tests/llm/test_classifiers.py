@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabprep.llm import quality, toxicity
+from tabprep.llm.labels import PASSAGES, SAMPLE_CHARS, labelled_sample
 
 
 @pytest.mark.parametrize("scores,label,least", [(quality.quality_scores, "quality", 0.95),
@@ -59,3 +60,42 @@ def test_without_labels(spark):
     assert toxicity.fit_toxicity(rows, none) is None
     assert {r.s for r in rows.select(toxicity.toxicity(None, F.col("text")).alias("s")).collect()} == {0.0}
     assert {r.s for r in rows.select(quality.fit_quality(rows, none).score(F.col("text")).alias("s")).collect()} == {0.5}
+
+
+def test_toxic_phrase_of_ordinary_words(spark):
+    """Every word of the made-up phrase is common in ordinary texts too; only together they are toxic."""
+    random = np.random.default_rng(7)
+    plain = ["".join(random.choice(list("aeioulnrst"), 5)) for _ in range(200)]
+
+    def texts(n, first):
+        rows = []
+        for i in range(first, first + n):
+            words = list(random.choice(plain, 80))
+            if i % 2:
+                words[i % 70:i % 70] = plain[:4]
+            rows.append((i, " ".join(words), i % 2))
+        return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+    train, held_out = texts(600, 0), texts(200, 1000)
+    model = toxicity.fit_toxicity(train, train)
+    got = held_out.withColumn("score", toxicity.toxicity(model, F.col("text"))).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in got]) >= 0.95
+
+
+def test_classes_that_do_not_differ(spark):
+    rows = spark.createDataFrame([(i, "one two three four", i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(rows, rows)
+    assert model is not None
+    assert max(r.s for r in rows.select(toxicity.toxicity(model, F.col("text")).alias("s")).collect()) < 0.5
+
+
+def test_sample_is_bounded_and_has_one_row_for_each_document(spark):
+    long = " ".join(map(str, range(60_000)))
+    docs = spark.createDataFrame([(1, long), (1, long), (2, "b"), (2, "a"), (3, None), (4, "x"), (None, "y")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (None, 1), (9, 1)], "doc_id long, toxic int")
+    got = labelled_sample(docs, labels, "toxic", 10)
+    assert sorted((len(t), n) for t, n in zip(got.text, got.label)) == [(0, 0), (1, 1), (SAMPLE_CHARS + PASSAGES - 1, 1)]
+    taken = next(t for t in got.text if len(t) > 1).split("\n")
+    assert all(t in long for t in taken) and taken[0] == long[:1024] and long.index(taken[-1]) > len(long) - 1100
+    assert labelled_sample(docs, labels.filter("false"), "toxic", 10).empty
+    assert labelled_sample(docs.filter("false"), labels, "toxic", 10).empty
