@@ -10,9 +10,10 @@ the cheapest labelling of the page as a whole.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,26 +22,34 @@ from pyspark.sql.functions import pandas_udf
 
 from tabprep.llm.storage import table
 
+# Tags as browsers read them: a quote opens a value only right after "=", elsewhere it belongs to a name. Markup that
+# isn't closed goes on to the page's end.
+VALUE = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+)"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|</[^a-zA-Z][^>]*>"""
-    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+    r"""<!--.*?(?:--!?>|\Z)|<(?:[!?]|/[^a-zA-Z])[^>]*+(?:>|\Z)"""
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)"""
+    rf"""(?P<rest>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+{VALUE}?+)?+)*+)(?:>|\Z)""", re.S)
 # Elements whose content isn't page text, up to their own end tag.
 HIDDEN = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "select", "svg", "math"}
 HIDDEN_END = {name: re.compile(rf"</{name}[\s/>]", re.I) for name in HIDDEN}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# An open element of these ends where another block begins.
-ENDED_BY_BLOCKS = {"p"}
 BOILERPLATE_ELEMENTS = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 CONTENT_ELEMENTS = {"article", "main"}
 # Attributes of these say what the page has besides its text, such as "has-sidebar", not what they are.
 WHOLE_ELEMENTS = CONTENT_ELEMENTS | {"html", "body"}
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""(?:^|[\s/"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+# Words that say no more about what an element holds. Within an article, a name marks boilerplate only if it has no
+# other words than these and those above: "share-buttons" does, "share-price" doesn't.
+NEUTRAL_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "icons", "inline", "inner", "item", "items",
+    "left", "link", "links", "list", "media", "page", "post", "posts", "right", "section", "site", "slot", "top", "unit", "widget",
+    "wrap", "wrapper"}
 
 # Costs in thousandths, so that the flow is exact.
 INSIDE_BOILERPLATE, INSIDE_CONTENT, LINKED, LONG, SHORT = 6_000, 3_000, 2_500, 1_500, 500
@@ -61,13 +70,31 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+class Element(NamedTuple):
+    name: str
+    holder: int  # number of the nearest element that isn't inline, this one included
+    boilerplate: bool
+    content: bool
+
+
+def is_boilerplate(name: str, attributes: str, content: bool) -> bool:
+    """Whether an element, inside content or not, holds something else than the page's text by its name and attributes."""
+    if name in BOILERPLATE_ELEMENTS and not (name == "header" and content):
+        return True
+    if name in WHOLE_ELEMENTS or "=" not in attributes:
+        return False
+    names = [set(re.findall(r"[a-z]+", n)) for value in ATTRIBUTE.findall(attributes) for n in value.lower().split()]
+    return any(not words.isdisjoint(BOILERPLATE_WORDS) and (not content or words <= BOILERPLATE_WORDS | NEUTRAL_WORDS)
+               for words in names)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks of text in order; elements that are never closed are put up with."""
-    # Open elements: name, number, inside boilerplate, inside content.
-    stack = [("", 0, False, False)]
+    stack = [Element("", 0, False, False)]
+    open_names: Counter[str] = Counter()
     blocks: list[Block] = []
     block: Block | None = None
-    elements = at = links = 0
+    elements = at = paragraph = 0
 
     def say(text: str) -> None:
         nonlocal block
@@ -76,14 +103,20 @@ def blocks_of(html: str) -> list[Block]:
         if block is None:
             if text.isspace():
                 return
-            holder = next(e for e in reversed(stack) if e[0] not in INLINE)
-            block = Block(holder[1], stack[-1][2], stack[-1][3])
+            block = Block(stack[-1].holder, stack[-1].boilerplate, stack[-1].content)
             blocks.append(block)
         text = unescape(text) if "&" in text else text
         block.parts.append(text)
-        if links:
+        if open_names["a"]:
             block.linked += len(text)
 
+    def close(depth: int) -> None:
+        nonlocal paragraph
+        open_names.subtract(e.name for e in stack[depth:])
+        del stack[depth:]
+        if paragraph >= depth:
+            paragraph = 0
+
     while match := MARKUP.search(html, at):
         say(html[at:match.start()])
         at, name = match.end(), (match["name"] or "").lower()
@@ -92,10 +125,11 @@ def blocks_of(html: str) -> list[Block]:
         if name not in INLINE:
             block = None
         if match["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                links -= sum(e[0] == "a" for e in stack[depth:])
-                del stack[depth:]
+            if open_names[name] > 0:
+                depth = len(stack) - 1
+                while stack[depth].name != name:
+                    depth -= 1
+                close(depth)
             continue
         if name in HIDDEN:
             end = HIDDEN_END[name].search(html, at)
@@ -103,16 +137,16 @@ def blocks_of(html: str) -> list[Block]:
             continue
         if name in VOID:
             continue
-        if name not in INLINE and any(e[0] in ENDED_BY_BLOCKS for e in stack):
-            depth = next(i for i, e in enumerate(stack) if e[0] in ENDED_BY_BLOCKS)
-            links -= sum(e[0] == "a" for e in stack[depth:])
-            del stack[depth:]
-        words = {w for value in ATTRIBUTE.findall(match["rest"]) for w in re.split(r"[^a-z]+", value.lower())}
+        if paragraph and name not in INLINE:
+            close(paragraph)
         elements += 1
-        links += name == "a"
-        _, _, boilerplate, content = stack[-1]
-        stack.append((name, elements, boilerplate or name in BOILERPLATE_ELEMENTS and not (name == "header" and content)
-                      or name not in WHOLE_ELEMENTS and not words.isdisjoint(BOILERPLATE_WORDS), content or name in CONTENT_ELEMENTS))
+        around = stack[-1]
+        if name == "p":
+            paragraph = len(stack)
+        open_names[name] += 1
+        stack.append(Element(
+            name, around.holder if name in INLINE else elements,
+            around.boilerplate or is_boilerplate(name, match["rest"], around.content), around.content or name in CONTENT_ELEMENTS))
     say(html[at:])
     return [b for b in blocks if b.text]
 

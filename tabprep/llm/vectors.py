@@ -113,7 +113,7 @@ def _smallest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray)
         left, right = to_left, to_right
 
 
-def _compare_tile(index: MultiIndex, threshold: float):
+def _compare_tile(threshold: float):
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         """Links between the visitors and the members of a cell: counts, and one edge per vector."""
         visitors, members = tile[tile.visiting], tile[~tile.visiting]
@@ -127,7 +127,7 @@ def _compare_tile(index: MultiIndex, threshold: float):
         if not len(v):
             return pd.DataFrame({"node": [], "links": [], "other": []}).astype("int64")
         # A member that visits the visitor's own cell finds this link there itself.
-        finds = np.array([np.isin(visitors.home, cells) for cells in index.nearest_cells(_unit(members.vector))]).T
+        finds = np.array([np.isin(visitors.home, cells) for cells in members.cells]).T
         by_visitor = linked @ members.copies.to_numpy()
         by_member = (linked & ~finds).T @ visitors.copies.to_numpy()
         low_v, low_m = _smallest_reachable(linked, v, m)
@@ -136,39 +136,22 @@ def _compare_tile(index: MultiIndex, threshold: float):
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           threshold: float = 0.95, target_recall: float = 0.99) -> DataFrame:
-    """``id``, ``n_links`` and ``component`` (smallest id reachable over links) of every row.
-
-    Two rows link if their cosine, in double precision, is at least ``threshold``.
-    Equal vectors are compared once and counted as often as they occur. Vectors
-    without a direction, and those whose length isn't the most common one, link with
-    nothing. A row without links is its own component.
-    """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    usable = rows.filter(comparable(F.col("vector")))
-    classes = materialise(
-        usable.groupBy("vector").agg(F.min("id").alias("low"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    lengths = {r["n"]: r["count"] for r in classes.groupBy(F.size("vector").alias("n")).count()
-               .orderBy(F.desc("count"), "n").limit(1).collect()}
-    if not lengths:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    (length, n), = lengths.items()
-    same_length = classes.filter(F.size("vector") == length)
+def _found_links(classes: DataFrame, n: int, threshold: float, target_recall: float) -> DataFrame:
+    """``node``, ``links`` and one ``other`` node for the ``n`` distinct vectors of one length, several rows a node."""
     share = min(1.0, SAMPLE_ROWS / n)
-    sample = same_length.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000).select("vector")
-    sample = sample.limit(2 * SAMPLE_ROWS).toPandas() if share < 1 else same_length.select("vector").toPandas()
+    sample = classes.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000).select("vector")
+    sample = sample.limit(2 * SAMPLE_ROWS).toPandas() if share < 1 else classes.select("vector").toPandas()
     index = fit_index(_unit(sample.vector), n, threshold, target_recall)
 
     @pandas_udf("array<int>")
     def cells(batch: pd.Series) -> pd.Series:
         return pd.Series([np.array(c, dtype=np.int32) for c in index.nearest_cells(_unit(batch))])
 
-    placed = materialise(same_length.select("node", "copies", "vector", cells("vector").alias("cells"))
+    placed = materialise(classes.select("node", "copies", "vector", cells("vector").alias("cells"))
                          .withColumn("home", F.get("cells", F.lit(0))), "vectors")
-    members = placed.select(F.col("home").alias("cell"), "node", "copies", "vector", "home")
-    visitors = placed.select(F.explode("cells").alias("cell"), "node", "copies", "vector", "home")
+    members = placed.select(F.col("home").alias("cell"), "node", "copies", "vector", "home", "cells")
+    visitors = placed.select(F.explode("cells").alias("cell"), "node", "copies", "vector", "home",
+                             F.lit(None).cast("array<int>").alias("cells"))
     # Full cells are compared in tiles, so no task gets more than two tiles' sides of rows at a time.
     sizes = (members.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("member_tiles"))
              .join(visitors.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("visitor_tiles")), "cell"))
@@ -177,12 +160,33 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         own_tile = F.pmod(F.xxhash64("node"), F.col(f"{own}_tiles"))
         return (side.join(sizes, "cell")
                 .select("*", own_tile.alias(own), F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(other))
-                .select("cell", "member", "visitor", "node", "copies", "vector", "home", F.lit(visiting).alias("visiting")))
+                .select("cell", "member", "visitor", "node", "copies", "vector", "home", "cells", F.lit(visiting).alias("visiting")))
 
-    found = materialise(
+    return materialise(
         tiled(members, "member", "visitor", False).union(tiled(visitors, "visitor", "member", True))
         .groupBy("cell", "member", "visitor")
-        .applyInPandas(_compare_tile(index, threshold), "node long, links long, other long"), "vectors")
+        .applyInPandas(_compare_tile(threshold), "node long, links long, other long"), "vectors")
+
+
+def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                           threshold: float = 0.95, target_recall: float = 0.99) -> DataFrame:
+    """``id``, ``n_links`` and ``component`` (smallest id reachable over links) of every row.
+
+    Two rows link if their cosine, in double precision, is at least ``threshold``.
+    Equal vectors are compared once and counted as often as they occur. Vectors of each
+    length have an index of their own, since vectors of different lengths have no cosine.
+    Vectors without a direction link with nothing. A row without links is its own component.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    usable = rows.filter(comparable(F.col("vector")))
+    classes = materialise(
+        usable.groupBy("vector").agg(F.min("id").alias("low"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id()), "vectors")
+    # Vectors that no other one equals in length have nothing to link with.
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().filter("count > 1").collect()
+    found = vectors.sparkSession.createDataFrame([], "node long, links long, other long")
+    for length, n in lengths:
+        found = found.union(_found_links(classes.filter(F.size("vector") == length), n, threshold, target_recall))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "other"))
     nodes = (classes.join(counts, "node", "left").join(groups, "node", "left")

@@ -105,5 +105,23 @@ def test_large_group_and_odd_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component == i for i in range(4000, 4007))
 
 
+def test_vectors_of_several_lengths(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for length in (2, 5, 12):
+        for centre in random.standard_normal((20, length)):
+            rows += [(len(rows) + i, (centre + 0.1 * random.standard_normal(length)).tolist()) for i in range(4)]
+    rows += [(900, [1.0]), (901, [2.0] * 3)]
+    want_links, links = {}, []
+    for length in {len(v) for _, v in rows}:
+        ids, linked = all_pairs([r for r in rows if len(r[1]) == length], 0.95)
+        want_links |= dict(zip(ids, linked.sum(1).tolist()))
+        links += [(ids[a], ids[b]) for a, b in np.argwhere(linked)]
+    of = components([i for i, _ in rows], links)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.id: (r.n_links, r.component) for r in near_duplicate_vectors(vectors, target_recall=1.0).collect()} == {
+        i: (n, of[i]) for i, n in want_links.items()}
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

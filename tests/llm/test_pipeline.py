@@ -30,3 +30,17 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark, stage):
     docs = materialise(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "test")
     got = stage(spark, docs, "").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[2], rows[6], rows[7]]))
+
+
+def test_columns_of_any_name_and_empty_tables(spark, sf001):
+    rows = [(1, "one text", "a", 1, 2), (2, "one text", "b", 3, 4), (3, None, None, None, None), (4, "", "c", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place string, id int, kept int")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        got = stage(spark, materialise(docs, "test"), sf001)
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect())) == [rows[0], rows[2]]
+    empty = materialise(docs.filter("false"), "test")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, empty, sf001)
+        assert got.columns == docs.columns and got.count() == 0
+    assert corpus_pipeline.pack(spark, empty, sf001).count() == 0
