@@ -6,8 +6,8 @@ wrong; from the first boundary that it shares with the chunk before it, both see
 the same pre-tokens. The text is cut there, and the pieces are encoded in
 parallel. Boundaries after white space are no cuts: how white space is split
 depends on whether a word follows. Where an overlap holds no such boundary (one
-word longer than the overlap), the chunks from there on are joined again and
-encoded as one piece, so the ids always equal those of encoding the text at once.
+word longer than the overlap), the two chunks are joined again and encoded as one
+piece, so the ids always equal those of encoding the text at once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ OVERLAP_CHARS = 1_024
 # A match that ends this close to a chunk's end could have gone on.
 LOOK_AHEAD = 4
 # Ids are handed on in batches of about this many, however long the texts are.
-BATCH_TOKENS = 1_000_000
+BATCH_TOKENS = 250_000
 
 
 def encode(vocabulary: Vocabulary, text: Column) -> Column:
@@ -95,6 +95,25 @@ def _seams(chunk_chars: int, overlap_chars: int):
     return seams
 
 
+def text_pieces(chunks: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+    """Overlapping chunks (``row``, ``pos``, ``source``, ``chunk``) stitched to pieces that can be encoded on their own.
+
+    Returns ``row``, ``piece`` (in order), ``source`` (of the row's first chunk) and ``text``.
+    """
+    order = Window.partitionBy("row").orderBy("pos")
+    cuts = (chunks.withColumn("seams", _seams(chunk_chars, overlap_chars)(F.col("chunk")))
+            .withColumn("cut", F.when(F.col("pos") == 0, F.lit(0)).otherwise(
+                F.array_min(F.array_intersect(F.lag("seams.tail").over(order), F.col("seams.head")))))
+            .withColumn("begin", F.coalesce("cut", F.lit(0)))
+            .withColumn("end", F.lead("begin").over(order) + chunk_chars)
+            .withColumn("piece", F.count("cut").over(order)))
+    part = F.substring(F.col("chunk"), F.col("begin") + 1, F.coalesce(F.col("end"), F.length("chunk")) - F.col("begin"))
+    return (cuts.withColumn("part", part).groupBy("row", "piece")
+            .agg(F.first("source", ignorenulls=True).alias("source"),
+                 F.sort_array(F.collect_list(F.struct("pos", "part"))).alias("parts"))
+            .select("row", "piece", "source", F.array_join(F.col("parts.part"), "").alias("text")))
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids",
                  chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
     """``docs`` with the token ids of its texts in ``ids_col`` (replaced if it exists).
@@ -113,24 +132,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     # The source row travels with its first chunk only.
     chunks = (rows.select("row", "source", F.posexplode_outer("chunks").alias("pos", "chunk"))
               .withColumn("source", F.when(F.col("pos") == 0, F.col("source")))
-              .repartition("row", "pos")
-              .withColumn("seams", _seams(chunk_chars, overlap_chars)(F.col("chunk"))))
-    order = Window.partitionBy("row").orderBy("pos")
-    cuts = (chunks
-            .withColumn("cut", F.when(F.col("pos") == 0, F.lit(0)).otherwise(
-                F.array_min(F.array_intersect(F.lag("seams.tail").over(order), F.col("seams.head")))))
-            # A cut holds only if all before it do.
-            .withColumn("holds", F.min(F.col("cut").isNotNull()).over(order))
-            .withColumn("begin", F.when(F.col("holds"), F.col("cut")).otherwise(0))
-            .withColumn("end", F.lead(F.when(F.col("holds"), F.col("cut")).otherwise(0)).over(order) + chunk_chars)
-            .withColumn("piece", F.sum(F.col("holds").cast("int")).over(order)))
-    pieces = (cuts.withColumn("part", F.substring(
-                  F.col("chunk"), F.col("begin") + 1,
-                  F.coalesce(F.col("end"), F.length("chunk")) - F.col("begin")))
-              .groupBy("row", "piece")
-              .agg(F.first("source", ignorenulls=True).alias("source"),
-                   F.sort_array(F.collect_list(F.struct("pos", "part"))).alias("parts"))
-              .withColumn("ids", encode(vocabulary, F.array_join(F.col("parts.part"), ""))))
+              .repartition("row", "pos"))
+    pieces = text_pieces(chunks, chunk_chars, overlap_chars).withColumn("ids", encode(vocabulary, F.col("text")))
     stitched = (pieces.groupBy("row")
                 .agg(F.first("source", ignorenulls=True).alias("source"),
                      F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("pieces"))

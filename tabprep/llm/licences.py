@@ -42,11 +42,23 @@ NAMES = {
     "gnu general public license gpl version 3": "gpl-3.0",
     "the general public license version 3": "gpl-3.0",
 }
-# Sentences of licences, matched with small changes, and their labels.
+# Sentences that stand in one licence only, matched with small changes, in any order, and their labels.
 STATEMENTS = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions": "bsd",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3-clause",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "you may not use this file except in compliance with the license": "apache-2.0",
+    "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind": "apache-2.0",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "altered source versions must be plainly marked as such and must not be misrepresented as being the original software": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
+# Pairs of these words are so frequent in any text that sentences are matched without them.
+EVERYDAY_WORDS = {"a", "and", "by", "for", "in", "is", "it", "not", "of", "on", "or", "the", "this", "to", "with"}
 # Diagonals of a sentence this close are merged, and this share of its word pairs must match.
 MERGE_WORDS = 2
 COVERAGE = 0.8
@@ -58,8 +70,8 @@ def _template_pairs(spark: SparkSession) -> DataFrame:
     for phrases, base, exact in ((PHRASES, True, True), (NAMES, False, True), (STATEMENTS, False, False)):
         for phrase, label in phrases.items():
             words = phrase.split()
-            rows += [(a, b, phrase, label, base, exact, at, len(words) - 1)
-                     for at, (a, b) in enumerate(zip(words, words[1:]))]
+            pairs = [(at, *pair) for at, pair in enumerate(zip(words, words[1:])) if exact or not EVERYDAY_WORDS.issuperset(pair)]
+            rows += [(a, b, phrase, label, base, exact, at, len(pairs)) for at, a, b in pairs]
     return (spark.createDataFrame(rows, "first_in string, second_in string, template string, label string, "
                                         "base boolean, exact boolean, template_at int, template_pairs int")
             .withColumn("pair_hash", F.xxhash64("first_in", "second_in")))

@@ -52,3 +52,25 @@ def test_odd_texts(spark):
 def test_versions_are_told_apart(spark, text, labels):
     row, = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert {s.label for s in row.spans} == labels
+
+
+BSD = ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+       "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer.",
+       "Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived from this software."]
+MIT = ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+       "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."]
+
+
+@pytest.mark.parametrize("text,labels", [
+    (" ".join(BSD), {"bsd", "bsd-3-clause"}),
+    (" ".join(reversed(BSD)), {"bsd", "bsd-3-clause"}),
+    (BSD[1], {"bsd"}),
+    (" ".join(MIT), {"mit"}),
+    (MIT[1].replace("Software", "code").replace("shall be", "must be"), {"mit"}),
+    (MIT[0].replace("any person", "any natural person"), {"mit"}),
+    (MIT[0][:40], set()),
+    ("You may not use this file except in compliance with the License.", {"apache-2.0"}),
+    ("You may use this work in any way, and a copy of the text is in the hands of the person who wrote it.", set())])
+def test_changed_shortened_and_reordered_notices(spark, text, labels):
+    row, = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {s.label for s in row.spans} == labels
