@@ -3,12 +3,16 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabprep.functions.text import clean_text
+from tabprep.operators import missing
+from tabprep.operators.embed import HashedNgramEncoder
 from tabprep.operators.impute import group_mode
 from tabprep.operators.split import group_split
-from tabprep.plans import jobs, labels, prediction, profiling
+from tabprep.plans import embedding, encoding, jobs, labels, prediction, profiling
 from tabprep.sources.tables import ALLERGY_TERMS_SCHEMA, LABEL_FIXES_SCHEMA, RECORDS_SCHEMA, read_records
 
 TIME = dt.datetime(2024, 3, 1, 9, 15, 30, 123456)
@@ -85,3 +89,57 @@ def test_predicted_sessions_are_as_good_as_the_treatments_mode(spark, data_dir,
     share, nulls = predicted.agg(F.avg((F.col("predicted") == F.col("sessions")).cast("int")),
                                  F.count_if(F.col("predicted").isNull())).first()
     assert nulls == 0 and share >= right - 0.02
+
+
+def test_missingness_screen(spark):
+    """The worked tests: counts 10, 20, 20, 10 give p = 0.0201, and 1, 2, 3 against 2, 4, 6, 8 give p = 0.0999."""
+    cells = [("x", None)] * 10 + [("y", None)] * 20 + [("x", "v")] * 20 + [("y", "v")] * 10
+    ages = {0: 1, 1: 2, 2: 3, 30: 2, 31: 4, 32: 6, 33: 8}
+    df = spark.createDataFrame([(*c, ages.get(i)) for i, c in enumerate(cells)], "site string, note string, age long")
+    got = {r.column_name: r for r in missing.missingness_screen(df, missing.missing_chi2(df), missing.missing_welch(df)).collect()}
+    assert (got["site"].data_type, got["site"].n_tests, got["site"].min_p) == ("string", 0, None)
+    assert (got["note"].n_tests, round(got["note"].min_p, 4)) == (2, 0.0201)
+    assert (got["age"].data_type, got["age"].n_tests) == ("bigint", 1)
+    only_ages = df.select("note", "age")
+    row = missing.missingness_screen(only_ages, missing.missing_chi2(only_ages), missing.missing_welch(only_ages)).where("column_name = 'note'").first()
+    assert (row.n_tests, round(row.min_p, 4)) == (1, 0.0999)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_held_out_sessions_get_the_codes_of_train(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
+    sessions = {(r.file_id, r.row_num): r.sessions for r in read_records(spark, root).collect()}
+    side = {(r.file_id, r.row_num): r.side for r in jobs.split_job(spark, root).collect()}
+    codes = {v: i for i, v in enumerate(sorted({sessions[k] for k, s in side.items() if s == "train"}))}
+    assert rows(encoding.session_label_transform(spark, root)) == sorted(
+        (*k, sessions[k], codes.get(sessions[k])) for k, s in side.items() if s == "test")
+
+
+def test_approximate_patients_are_close(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    exact = {(r.treatment, r.department): (r.n, r.patients) for r in read_records(spark, root).groupBy("treatment", "department").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("patient_id").alias("patients")).collect()}
+    got = {(r.treatment, r.department): (r.n_rows, r.patients_approx) for r in profiling.approx_patients_by_treatment(spark, root).collect()}
+    assert {k: n for k, (n, _) in got.items()} == {k: n for k, (n, _) in exact.items()}
+    close = [abs(got[k][1] - patients) <= 0.05 * patients for k, (_, patients) in exact.items()]
+    assert sum(close) >= 0.95 * len(close)
+
+
+def test_each_cleaned_text_has_its_vector(spark, clinic):
+    got = {(r.column_name, r.text): r.embedding for r in embedding.embed_text(spark, clinic).collect()}
+    assert set(got) == {*[("diagnosis", t) for t in ("sag", "bel boyun", "bel", "")], ("treatment", "masaj"),
+                        *[("sites", t) for t in ("a b ğ", "bel", "", "x")]}
+    for (_, text), vector in got.items():
+        assert np.allclose(vector, HashedNgramEncoder().encode([text])[0])
+
+
+def test_text_columns_are_projected_on_their_main_components(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    texts = read_records(spark, root).select("file_id", "row_num", clean_text(F.col("treatment")).alias("t")).collect()
+    vectors = HashedNgramEncoder().encode([r.t for r in texts]).astype(float)
+    centred = vectors - vectors.mean(0)
+    values, axes = np.linalg.eigh(centred.T @ centred)
+    want = {(r.file_id, r.row_num): np.abs(s) for r, s in zip(texts, centred @ axes[:, ::-1][:, :2])}
+    assert values[-1] > 1.01 * values[-2] > 1.02 * values[-3]
+    got = {(r.file_id, r.row_num): np.abs([r.treatment_emb_0, r.treatment_emb_1]) for r in embedding.embed_text_columns(spark, root).collect()}
+    assert set(got) == set(want) and all(np.allclose(got[k], want[k], atol=1e-4) for k in got)
