@@ -203,3 +203,50 @@ def misspelt_label_candidates(spark: SparkSession, root: str, threshold: float =
     label, similar = F.when(fewer, F.col("a")).otherwise(F.col("b")), F.when(fewer, F.col("b")).otherwise(F.col("a"))
     return both.select("column_name", label["label"].alias("label"), similar["label"].alias("similar_label"), "similarity",
                        label["patients"].alias("patients"), similar["patients"].alias("similar_patients"))
+
+
+def cooccurring_conditions(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Pairs of chronic diseases and diagnoses that patients have together more often than chance would give.
+
+    Both of a pair must be held by ``min_share`` of all patients. So must each of them alone,
+    which leaves few conditions; patients with the same ones are counted before pairs are made.
+    """
+    columns = ["chronic", "diagnosis"]
+    records = read_records(spark, root)
+    cells = records.select("patient_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])).alias("kv")).distinct()
+    labels = cells.select("patient_id", "kv.column_name", F.explode(split_labels(F.col("kv.cell"))).alias("label"))
+    fixes = read_table(spark, root, "label_fixes").select("column_name", F.col("source").alias("label"), "target").distinct()
+    held = write_through(labels.join(fixes, ["column_name", "label"], "left")
+                         .select("patient_id", "column_name", F.coalesce("target", "label").alias("label")).distinct(), "conditions")
+    n = records.agg(F.count_distinct("patient_id")).first()[0]
+    counts = held.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= min_share * n)
+    condition = F.struct("column_name", "label", "patients").alias("condition")
+    sets = (held.join(counts, ["column_name", "label"]).groupBy("patient_id").agg(F.sort_array(F.collect_list(condition)).alias("conditions"))
+            .groupBy("conditions").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (sets.select("n", "conditions", F.posexplode("conditions").alias("pos", "a"))
+             .select("n", "a", F.explode(F.slice("conditions", F.col("pos") + 2, F.size("conditions"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("patients_both")))
+    together, apart = F.col("patients_both") * n, F.col("a.patients") * F.col("b.patients")
+    return pairs.where((F.col("patients_both") >= min_share * n) & (together > apart)).select(
+        F.col("a.column_name").alias("column_a"), F.col("a.label").alias("label_a"),
+        F.col("b.column_name").alias("column_b"), F.col("b.label").alias("label_b"),
+        F.col("a.patients").alias("patients_a"), F.col("b.patients").alias("patients_b"), "patients_both", (together / apart).alias("lift"))
+
+
+COOCCURRING_CONDITIONS_SQL = f"""
+WITH items AS (
+  SELECT patient_id, 'chronic' AS column_name, unnest(string_split({lower_sql('chronic')}, ',')) AS item FROM treatment_records
+  UNION ALL SELECT patient_id, 'diagnosis', unnest(string_split({lower_sql('diagnosis')}, ',')) FROM treatment_records),
+labels AS (SELECT DISTINCT patient_id, column_name, {trim_sql('item')} AS label FROM items),
+held AS (SELECT DISTINCT patient_id, l.column_name, coalesce(f.target, label) AS label
+         FROM labels l LEFT JOIN label_fixes f ON f.column_name = l.column_name AND f.source = label WHERE label <> ''),
+counts AS (SELECT column_name, label, count(*) AS patients FROM held GROUP BY ALL),
+pairs AS (SELECT a.column_name AS column_a, a.label AS label_a, b.column_name AS column_b, b.label AS label_b, count(*) AS patients_both
+          FROM held a JOIN held b ON a.patient_id = b.patient_id AND (a.column_name, a.label) < (b.column_name, b.label) GROUP BY ALL)
+SELECT column_a, label_a, column_b, label_b, a.patients AS patients_a, b.patients AS patients_b, patients_both,
+       patients_both * n / (a.patients * b.patients) AS lift
+FROM pairs JOIN counts a ON a.column_name = column_a AND a.label = label_a
+JOIN counts b ON b.column_name = column_b AND b.label = label_b, (SELECT count(DISTINCT patient_id) AS n FROM treatment_records)
+WHERE patients_both * 100 >= n AND patients_both * n > a.patients * b.patients
+"""
