@@ -75,12 +75,6 @@ def entity_value_union(df: DataFrame, key: str, columns: Sequence[str],
         key, *[F.when(F.size(c) > 0, F.array_join(F.transform(c, lambda x: x["cell"]), sep)).alias(c) for c in columns])
 
 
-def apply_entity_value_union(df: DataFrame, union: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Overwrite each row's cells with its key's union; the columns move to the end."""
-    rest = [c for c in df.columns if c not in columns]
-    return df.select(*rest).join(union.select(key, *columns), on=key, how="left")
-
-
 def group_concat(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str] = DEFAULT_ORDER,
                  null_as: str | None = None, sep: str = ",", block_rows: int = 4096) -> DataFrame:
     """Per group, the values of all its rows joined in record order, repeats kept.

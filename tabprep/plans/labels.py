@@ -220,7 +220,7 @@ def cooccurring_conditions(spark: SparkSession, root: str, min_share: float = 0.
     held = write_through(labels.join(fixes, ["column_name", "label"], "left")
                          .select("patient_id", "column_name", F.coalesce("target", "label").alias("label")).distinct(), "conditions")
     n = records.agg(F.count_distinct("patient_id")).first()[0]
-    counts = held.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= min_share * n)
+    counts = held.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") / n >= min_share)
     condition = F.struct("column_name", "label", "patients").alias("condition")
     sets = (held.join(counts, ["column_name", "label"]).groupBy("patient_id").agg(F.sort_array(F.collect_list(condition)).alias("conditions"))
             .groupBy("conditions").agg(F.count(F.lit(1)).alias("n")))
@@ -228,7 +228,7 @@ def cooccurring_conditions(spark: SparkSession, root: str, min_share: float = 0.
              .select("n", "a", F.explode(F.slice("conditions", F.col("pos") + 2, F.size("conditions"))).alias("b"))
              .groupBy("a", "b").agg(F.sum("n").alias("patients_both")))
     together, apart = F.col("patients_both") * n, F.col("a.patients") * F.col("b.patients")
-    return pairs.where((F.col("patients_both") >= min_share * n) & (together > apart)).select(
+    return pairs.where((F.col("patients_both") / n >= min_share) & (together > apart)).select(
         F.col("a.column_name").alias("column_a"), F.col("a.label").alias("label_a"),
         F.col("b.column_name").alias("column_b"), F.col("b.label").alias("label_b"),
         F.col("a.patients").alias("patients_a"), F.col("b.patients").alias("patients_b"), "patients_both", (together / apart).alias("lift"))
