@@ -26,12 +26,17 @@ def over_other_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], ag
     aggregate. Nulls are skipped; without any other row a sum is 0, the others are null.
     Keys must not be null.
     """
-    frame = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    # Later rows are those before it in descending order. A frame that reaches to the end would be summed anew for every row.
+    frame = (Window.unboundedPreceding, -1)
+
+    def ordered(*columns: str) -> list[Column]:
+        return [F.col(c).desc() if later else F.col(c).asc() for c in columns]
+
     call = {name: getattr(F, kind) for name, (kind, _) in aggregates.items()}
     rows = df.withColumn("_day", F.floor(F.unix_seconds(order[0]) / DAY_SECONDS))
     days = rows.groupBy(*keys, "_day").agg(*[call[name](c).alias(name) for name, (_, c) in aggregates.items()])
-    across = Window.partitionBy(*keys).orderBy("_day").rowsBetween(*frame)
+    across = Window.partitionBy(*keys).orderBy(*ordered("_day")).rowsBetween(*frame)
     other_days = days.select(*keys, "_day", *[call[name](name).over(across).alias(f"_{name}") for name in aggregates])
-    within = Window.partitionBy(*keys, "_day").orderBy(*order).rowsBetween(*frame)
+    within = Window.partitionBy(*keys, "_day").orderBy(*ordered(*order)).rowsBetween(*frame)
     return rows.join(other_days, [*keys, "_day"]).select(*df.columns, *[
         _TOGETHER[kind](F.col(f"_{name}"), call[name](c).over(within)).alias(name) for name, (kind, c) in aggregates.items()])
