@@ -17,7 +17,7 @@ from tabprep.operators.impute import ModeCascade, drop_rows_all_null as drop_all
 from tabprep.operators.impute import fill_constant as fill_sentinels
 from tabprep.operators.impute import fill_group_mode as fill_mode
 from tabprep.operators.impute import group_mode as mode_table
-from tabprep.sources.tables import CONTENT_COLUMNS, DATA_COLUMNS, read_records, read_table
+from tabprep.sources.tables import CONTENT_COLUMNS, DATA_COLUMNS, content_digest, read_records, read_table
 
 KEY = ["file_id", "row_num"]
 PROFILE_COLUMNS = ["sex", "blood_group", "chronic", "allergy"]
@@ -257,15 +257,15 @@ def reexport_overlap(spark: SparkSession, root: str) -> DataFrame:
     workbook after the group's first workbook are repeats. A group holds one
     entry per workbook, so even a heavily repeated content stays small.
     """
-    return _reexport_counts(distinct_records(read_records(spark, root)))
+    return _reexport_counts(distinct_records(read_records(spark, root).select(*KEY, content_digest().alias("content"))))
 
 
 def _reexport_counts(records: DataFrame) -> DataFrame:
     # Per content group: for each workbook, its record count; a workbook's records repeat earlier
     # content exactly when some smaller file_id holds the same content.
-    per_file = records.groupBy(*CONTENT_COLUMNS, "file_id").agg(F.count(F.lit(1)).alias("_n"))
-    first = per_file.groupBy(*CONTENT_COLUMNS).agg(F.min("file_id").alias("_first"),
-                                                   F.collect_list(F.struct("file_id", "_n")).alias("_files"))
+    per_file = records.groupBy("content", "file_id").agg(F.count(F.lit(1)).alias("_n"))
+    first = per_file.groupBy("content").agg(F.min("file_id").alias("_first"),
+                                            F.collect_list(F.struct("file_id", "_n")).alias("_files"))
     exploded = first.select("_first", F.explode("_files").alias("f")).select("_first", "f.file_id", "f._n")
     return exploded.groupBy("file_id").agg(
         F.sum("_n").alias("n_rows"),

@@ -28,3 +28,12 @@ def clinic(spark, tmp_path, rows):
 def test_later_rows_are_not_summed_anew_for_every_row(spark):
     df = spark.createDataFrame([(1, START, 5)], "k long, at timestamp, v long")
     assert "unboundedfollowing" not in plan(over_other_rows(df, ["k"], ["at"], {"total": ("sum", F.col("v"))}, later=True)).lower()
+
+
+def test_repeated_content_is_found_by_its_digest(spark, tmp_path):
+    # Records 2 and 3 have the same text, but not in the same columns; record 4 has an empty text in place of a null.
+    root = clinic(spark, tmp_path, [record(1, 1, chronic="a"), record(2, 1, chronic="a"), record(2, 2, allergy="a"), record(2, 3, chronic="a", allergy=""),
+                                    record(2, 1, chronic="a"), record(3, 1, allergy="a")])
+    overlap = records.reexport_overlap(spark, root)
+    assert "hashpartitioning(patient_id" not in plan(overlap)
+    assert sorted(map(tuple, overlap.collect())) == [(1, 1, 0), (2, 3, 1), (3, 1, 1)]
