@@ -37,3 +37,11 @@ def test_repeated_content_is_found_by_its_digest(spark, tmp_path):
     overlap = records.reexport_overlap(spark, root)
     assert "hashpartitioning(patient_id" not in plan(overlap)
     assert sorted(map(tuple, overlap.collect())) == [(1, 1, 0), (2, 3, 1), (3, 1, 1)]
+
+
+def test_csv_files_have_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    df = spark.range(35).coalesce(1)
+    csv.write_csv(df, f"{tmp_path}/out")
+    assert len(list((tmp_path / "out").glob("part-*"))) == 4
+    assert csv.read_csv(spark, f"{tmp_path}/out", df.schema).agg(F.sum("id")).first()[0] == sum(range(35))
