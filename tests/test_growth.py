@@ -45,3 +45,12 @@ def test_csv_files_have_bounded_length(spark, tmp_path, monkeypatch):
     csv.write_csv(df, f"{tmp_path}/out")
     assert len(list((tmp_path / "out").glob("part-*"))) == 4
     assert csv.read_csv(spark, f"{tmp_path}/out", df.schema).agg(F.sum("id")).first()[0] == sum(range(35))
+
+
+def test_merged_indicators_need_no_grouping_of_records(spark, tmp_path):
+    root = clinic(spark, tmp_path, [record(1, 1, allergy="voltaren,volteren"), record(1, 2, chronic="Astım, astım")])
+    spark.createDataFrame([("allergy", "volteren", "voltaren")], LABEL_FIXES_SCHEMA).write.parquet(f"{root}/label_fixes.parquet")
+    merged = encoding.merge_indicator_columns(spark, root)
+    assert "keys=[file_id" not in plan(merged)
+    assert sorted(map(tuple, merged.collect())) == [
+        (1, 1, "allergy_voltaren", 2), (1, 1, "chronic_yok", 1), (1, 2, "allergy_yok", 1), (1, 2, "chronic_astım", 1)]
