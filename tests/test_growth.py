@@ -54,3 +54,10 @@ def test_merged_indicators_need_no_grouping_of_records(spark, tmp_path):
     assert "keys=[file_id" not in plan(merged)
     assert sorted(map(tuple, merged.collect())) == [
         (1, 1, "allergy_voltaren", 2), (1, 1, "chronic_yok", 1), (1, 2, "allergy_yok", 1), (1, 2, "chronic_astım", 1)]
+
+
+def test_each_side_of_a_split_is_a_table_of_its_own(spark, tmp_path):
+    # The only patient goes to test, so the training side is an empty table.
+    jobs.run_split(spark.createDataFrame([record(1, 1)], RECORDS_SCHEMA), f"{tmp_path}/split")
+    assert [spark.read.parquet(f"{tmp_path}/split/side={side}").count() for side in ("train", "test")] == [0, 1]
+    assert [r.side for r in jobs.read_split(spark, f"{tmp_path}/split").collect()] == ["test"]
