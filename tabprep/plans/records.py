@@ -239,8 +239,8 @@ FROM treatment_records GROUP BY {', '.join(DATA_COLUMNS)}
 
 def dedupe_reexported_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per group of content copies: the first record, and how many rows the group holds."""
-    records = read_records(spark, root)
-    grouped = records.groupBy(*CONTENT_COLUMNS).agg(F.min(order_struct(KEY)).alias("_first"), F.count(F.lit(1)).alias("n_copies"))
+    records = read_records(spark, root).select(*KEY, content_digest().alias("content"))
+    grouped = records.groupBy("content").agg(F.min(order_struct(KEY)).alias("_first"), F.count(F.lit(1)).alias("n_copies"))
     return grouped.select(F.col("_first.file_id").alias("file_id"), F.col("_first.row_num").alias("row_num"), "n_copies")
 
 

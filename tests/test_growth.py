@@ -61,3 +61,10 @@ def test_each_side_of_a_split_is_a_table_of_its_own(spark, tmp_path):
     jobs.run_split(spark.createDataFrame([record(1, 1)], RECORDS_SCHEMA), f"{tmp_path}/split")
     assert [spark.read.parquet(f"{tmp_path}/split/side={side}").count() for side in ("train", "test")] == [0, 1]
     assert [r.side for r in jobs.read_split(spark, f"{tmp_path}/split").collect()] == ["test"]
+
+
+def test_copies_are_counted_by_their_digest(spark, tmp_path):
+    root = clinic(spark, tmp_path, [record(1, 1, chronic="a"), record(2, 1, chronic="a"), record(2, 2, allergy="a"), record(2, 2, allergy="a")])
+    copies = records.dedupe_reexported_rows(spark, root)
+    assert "hashpartitioning(patient_id" not in plan(copies)
+    assert sorted(map(tuple, copies.collect())) == [(1, 1, 2), (2, 2, 2)]
