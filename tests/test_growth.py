@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tabprep.operators.entity import drop_copies
 from tabprep.operators.timeline import over_other_rows
 from tabprep.plans import encoding, jobs, records
 from tabprep.sources import csv
@@ -68,3 +69,10 @@ def test_copies_are_counted_by_their_digest(spark, tmp_path):
     copies = records.dedupe_reexported_rows(spark, root)
     assert "hashpartitioning(patient_id" not in plan(copies)
     assert sorted(map(tuple, copies.collect())) == [(1, 1, 2), (2, 2, 2)]
+
+
+def test_only_repeated_records_are_shuffled_whole(spark):
+    rows = [record(1, 1), record(1, 2), record(1, 2), record(None, 1), record(None, 1), record(None, 2)]
+    kept = drop_copies(spark.createDataFrame(rows, RECORDS_SCHEMA), ["file_id", "row_num"])
+    assert "LeftAnti" in plan(kept) and "SortMergeJoin" not in plan(kept)
+    assert sorted(((r.file_id, r.row_num) for r in kept.collect()), key=str) == [(1, 1), (1, 2), (None, 1), (None, 2)]
