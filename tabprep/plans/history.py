@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.operators.timeline import over_other_rows
 from tabprep.plans.profiling import IQR_FENCES_SQL, iqr_fences
 from tabprep.plans.records import KEY, distinct_records
 from tabprep.session import write_through
-from tabprep.sources.tables import CONTENT_COLUMNS, read_records
+from tabprep.sources.tables import CONTENT_COLUMNS, content_digest, read_records
 
 DAY_MICROS = 86_400_000_000
+# A patient with more records than this is followed day by day, by several tasks.
+LONG_TIMELINE = 100_000
 
 
 def patient_history_features(spark: SparkSession, root: str) -> DataFrame:
@@ -19,9 +21,40 @@ def patient_history_features(spark: SparkSession, root: str) -> DataFrame:
 
     Records with equal content are one visit. Visits at the same moment don't see each other.
     """
-    visits = (read_records(spark, root).groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct(*KEY)).alias("first"))
-              .select("first.*", "patient_id", "recorded_at", "treatment", "sessions"))
-    visits = write_through(visits, "history")
+    records = read_records(spark, root).select(*KEY, "patient_id", "recorded_at", "treatment", "sessions", content_digest().alias("content")) \
+        .dropna(subset=["patient_id", "recorded_at", "treatment"])
+    # Few patients have a timeline too long for one task.
+    long = write_through(records.groupBy("patient_id").count().where(F.col("count") > LONG_TIMELINE).select("patient_id"), "history")
+    return (_short_timelines(records.join(long, "patient_id", "left_anti"))
+            .unionByName(_long_timelines(records.join(long, "patient_id", "left_semi"))))
+
+
+def _visits(records: DataFrame) -> DataFrame:
+    """One row per content, named by its first record."""
+    return (records.groupBy("patient_id", "recorded_at", "treatment", "sessions", "content").agg(F.min(F.struct(*KEY)).alias("first"))
+            .select("first.*", "patient_id", "recorded_at", "treatment", "sessions"))
+
+
+def _short_timelines(records: DataFrame) -> DataFrame:
+    """History features of patients whose records fit in one task: each record is shuffled once, to its patient."""
+    patient = Window.partitionBy("patient_id")
+    visits = _visits(records.repartition("patient_id")).withColumn("at", F.unix_micros("recorded_at"))
+    treated = Window.partitionBy("patient_id", "treatment").orderBy("at")
+    earlier = patient.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    return (visits.withColumn("prior_same_treatment", F.rank().over(treated).cast("long") - 1)
+            .withColumn("is_first", (F.row_number().over(treated) == 1).cast("long"))
+            .withColumn("prior_visits", F.count(F.lit(1)).over(earlier))
+            .withColumn("prior_treatments", F.coalesce(F.sum("is_first").over(earlier), F.lit(0)))
+            # Of the visits at the latest moment, the smallest session value counts.
+            .withColumn("least", F.min("sessions").over(Window.partitionBy("patient_id", "at")))
+            .withColumn("last", F.max(F.struct("at", "least")).over(earlier))
+            .select(*KEY, "patient_id", "prior_visits", "prior_same_treatment", "prior_treatments",
+                    F.floor((F.col("at") - F.col("last.at")) / DAY_MICROS).alias("days_since_last"), F.col("last.least").alias("last_sessions")))
+
+
+def _long_timelines(records: DataFrame) -> DataFrame:
+    """The same features by way of daily totals, so that no task holds all visits of a patient."""
+    visits = write_through(_visits(records), "history")
     treated = (visits.groupBy("patient_id", "treatment", "recorded_at")
                .agg(F.count(F.lit(1)).alias("n"), F.min("sessions").alias("sessions")))
     treated = write_through(over_other_rows(treated, ["patient_id", "treatment"], ["recorded_at"],

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.entity import drop_copies
 from tabprep.operators.timeline import over_other_rows
-from tabprep.plans import encoding, jobs, records
+from tabprep.plans import encoding, history, jobs, labels, monitoring, records
 from tabprep.sources import csv
-from tabprep.sources.tables import LABEL_FIXES_SCHEMA, RECORDS_SCHEMA
+from tabprep.sources.tables import ALLERGY_TERMS_SCHEMA, LABEL_FIXES_SCHEMA, RECORDS_SCHEMA
+from tabprep.streaming import jobs as streams
 
 START = dt.datetime(2024, 3, 1, 9)
 
@@ -76,3 +77,19 @@ def test_only_repeated_records_are_shuffled_whole(spark):
     kept = drop_copies(spark.createDataFrame(rows, RECORDS_SCHEMA), ["file_id", "row_num"])
     assert "LeftAnti" in plan(kept) and "SortMergeJoin" not in plan(kept)
     assert sorted(((r.file_id, r.row_num) for r in kept.collect()), key=str) == [(1, 1), (1, 2), (None, 1), (None, 2)]
+
+
+def test_history_is_the_same_for_short_and_long_timelines(spark, tmp_path, monkeypatch):
+    def visit(row, hours, treatment, sessions, patient=1):
+        r = list(record(1, row, patient))
+        r[3], r[12], r[13] = START + dt.timedelta(hours=hours), treatment, sessions
+        return tuple(r)
+
+    # Records 2 and 3 are at the same moment, 5 repeats 4.
+    root = clinic(spark, tmp_path, [visit(1, 0, "masaj", "5 Seans"), visit(2, 30, "masaj", "9 Seans"), visit(3, 30, "egzersiz", "10 Seans"),
+                                    visit(4, 90, "egzersiz", "2 Seans"), visit(5, 90, "egzersiz", "2 Seans"), visit(6, 1, "masaj", "1 Seans", patient=2)])
+    expected = [(1, 1, 1, 0, 0, 0, None, None), (1, 2, 1, 1, 1, 1, 1, "5 Seans"), (1, 3, 1, 1, 0, 1, 1, "5 Seans"),
+                (1, 4, 1, 3, 1, 2, 2, "10 Seans"), (1, 6, 2, 0, 0, 0, None, None)]
+    for longest in (100, 2, 0):
+        monkeypatch.setattr(history, "LONG_TIMELINE", longest)
+        assert sorted(map(tuple, history.patient_history_features(spark, root).collect())) == expected
\ No newline at end of file
