@@ -95,9 +95,10 @@ SELECT label, sex, count(*) AS patients FROM per GROUP BY label, sex
 
 def allergy_prevalence(spark: SparkSession, root: str, threshold: float = 80) -> DataFrame:
     """Distinct patients per cleaned allergy label (fuzzy-matched, then folded); none counts as 'yok'."""
-    records = read_records(spark, root).where(F.col("sex").isNotNull()).select("patient_id", "allergy").distinct()
+    records = read_records(spark, root).where(F.col("sex").isNotNull()).select("patient_id", "allergy")
     terms = read_table(spark, root, "allergy_terms")
-    mapping = canonical_values(records, "allergy", terms, threshold, normalize=True)
+    # Written, so that Spark knows it to be small and doesn't gather the records by cell: most patients share a few cells.
+    mapping = write_through(canonical_values(records, "allergy", terms, threshold, normalize=True), "allergies")
     cleaned = apply_canonical(records, "allergy", mapping)
     cells = cleaned.select("patient_id", F.coalesce("allergy", F.lit("yok")).alias("allergy")).distinct()
     pairs = explode_labels(cells, "allergy", ["patient_id"], lower=False, drop_empty=False)

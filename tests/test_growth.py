@@ -92,4 +92,12 @@ def test_history_is_the_same_for_short_and_long_timelines(spark, tmp_path, monke
                 (1, 4, 1, 3, 1, 2, 2, "10 Seans"), (1, 6, 2, 0, 0, 0, None, None)]
     for longest in (100, 2, 0):
         monkeypatch.setattr(history, "LONG_TIMELINE", longest)
-        assert sorted(map(tuple, history.patient_history_features(spark, root).collect())) == expected
\ No newline at end of file
+        assert sorted(map(tuple, history.patient_history_features(spark, root).collect())) == expected
+
+
+def test_records_are_not_gathered_by_allergy(spark, tmp_path):
+    root = clinic(spark, tmp_path, [record(1, 1), record(1, 2, patient=2, allergy="Polen"), record(1, 3, patient=2, allergy="polenn")])
+    spark.createDataFrame([(0, "polen")], ALLERGY_TERMS_SCHEMA).write.parquet(f"{root}/allergy_terms.parquet")
+    prevalence = labels.allergy_prevalence(spark, root)
+    assert "hashpartitioning(allergy" not in plan(prevalence)
+    assert sorted(map(tuple, prevalence.collect())) == [("polen", 1), ("yok", 1)]
\ No newline at end of file
