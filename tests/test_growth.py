@@ -100,4 +100,12 @@ def test_records_are_not_gathered_by_allergy(spark, tmp_path):
     spark.createDataFrame([(0, "polen")], ALLERGY_TERMS_SCHEMA).write.parquet(f"{root}/allergy_terms.parquet")
     prevalence = labels.allergy_prevalence(spark, root)
     assert "hashpartitioning(allergy" not in plan(prevalence)
-    assert sorted(map(tuple, prevalence.collect())) == [("polen", 1), ("yok", 1)]
\ No newline at end of file
+    assert sorted(map(tuple, prevalence.collect())) == [("polen", 1), ("yok", 1)]
+
+
+def test_days_are_counted_without_state(spark, tmp_path):
+    for delivery in ("a", "b"):
+        spark.createDataFrame([record(1, 1), record(1, 2), record(1, 2)], RECORDS_SCHEMA).write.parquet(f"{tmp_path}/landing/{delivery}")
+        streams.start_daily_records(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out")
+    assert not (tmp_path / "out/_checkpoint/state").exists()
+    assert [tuple(r) for r in streams.daily_records_result(spark, f"{tmp_path}/out").collect()] == [(START.date(), 2, 1)]
\ No newline at end of file
