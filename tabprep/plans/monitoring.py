@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabprep.operators.entity import drop_copies
 from tabprep.operators.timeline import over_other_rows
 from tabprep.plans.records import KEY, distinct_records
 from tabprep.session import write_through
@@ -65,7 +66,7 @@ def imputation_backtest(spark: SparkSession, root: str) -> DataFrame:
     the patient has, less the patient's own cells. So no ranking is made per patient, and
     no task holds more than the distinct values of a group.
     """
-    records = distinct_records(read_records(spark, root).select(*KEY, "patient_id", "treatment", "diagnosis", "department", "sites"))
+    records = drop_copies(read_records(spark, root).select(*KEY, "patient_id", "treatment", "diagnosis", "department", "sites"), KEY)
     # What a fill is looked up by besides the treatment: for sites the diagnosis, else nothing.
     given = {"diagnosis": F.lit(""), "department": F.lit(""), "sites": F.col("diagnosis")}
     cells = records.select("patient_id", "treatment", F.explode(F.array(*[

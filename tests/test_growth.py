@@ -108,4 +108,13 @@ def test_days_are_counted_without_state(spark, tmp_path):
         spark.createDataFrame([record(1, 1), record(1, 2), record(1, 2)], RECORDS_SCHEMA).write.parquet(f"{tmp_path}/landing/{delivery}")
         streams.start_daily_records(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out")
     assert not (tmp_path / "out/_checkpoint/state").exists()
-    assert [tuple(r) for r in streams.daily_records_result(spark, f"{tmp_path}/out").collect()] == [(START.date(), 2, 1)]
\ No newline at end of file
+    assert [tuple(r) for r in streams.daily_records_result(spark, f"{tmp_path}/out").collect()] == [(START.date(), 2, 1)]
+
+
+def test_a_backtest_shuffles_whole_records_only_if_repeated(spark, tmp_path, monkeypatch):
+    root = clinic(spark, tmp_path, [record(1, 1), record(1, 1), record(1, 2, patient=2)])
+    written, write = [], monitoring.write_through
+    monkeypatch.setattr(monitoring, "write_through", lambda df, job: written.append(plan(df)) or write(df, job))
+    assert sorted(map(tuple, monitoring.imputation_backtest(spark, root).collect())) == [
+        ("department", "masaj", 2, 2, 2), ("diagnosis", "masaj", 2, 2, 2), ("sites", "masaj", 2, 2, 2)]
+    assert "LeftAnti" in written[0]
