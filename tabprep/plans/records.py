@@ -17,6 +17,7 @@ from tabprep.operators.impute import ModeCascade, drop_rows_all_null as drop_all
 from tabprep.operators.impute import fill_constant as fill_sentinels
 from tabprep.operators.impute import fill_group_mode as fill_mode
 from tabprep.operators.impute import group_mode as mode_table
+from tabprep.session import long_tables, write_through
 from tabprep.sources.tables import CONTENT_COLUMNS, DATA_COLUMNS, content_digest, read_records, read_table
 
 KEY = ["file_id", "row_num"]
@@ -223,11 +224,15 @@ FROM treatment_records
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Records without patient id and provenance, exact duplicates removed, first kept."""
+    """Records without patient id and provenance, exact duplicates removed, first kept.
+
+    Tasks sort whole records to group them, so the result is written while files are read in short tasks.
+    """
     records = read_records(spark, root)
     grouped = records.groupBy(*DATA_COLUMNS).agg(F.min(order_struct(KEY)).alias("_first"))
-    return grouped.select(F.col("_first.file_id").alias("first_file_id"), F.col("_first.row_num").alias("first_row_num"),
-                          *DATA_COLUMNS)
+    with long_tables(spark):
+        return write_through(grouped.select(
+            F.col("_first.file_id").alias("first_file_id"), F.col("_first.row_num").alias("first_row_num"), *DATA_COLUMNS), "distinct_rows")
 
 
 DISTINCT_ROWS_SQL = f"""

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tabprep import session
 from tabprep.operators.entity import drop_copies
 from tabprep.operators.timeline import over_other_rows
 from tabprep.plans import encoding, history, jobs, labels, monitoring, records
@@ -12,6 +13,7 @@ from tabprep.sources.tables import ALLERGY_TERMS_SCHEMA, LABEL_FIXES_SCHEMA, REC
 from tabprep.streaming import jobs as streams
 
 START = dt.datetime(2024, 3, 1, 9)
+SCAN_LIMIT = "spark.sql.files.maxPartitionBytes"
 
 
 def plan(df):
@@ -118,3 +120,12 @@ def test_a_backtest_shuffles_whole_records_only_if_repeated(spark, tmp_path, mon
     assert sorted(map(tuple, monitoring.imputation_backtest(spark, root).collect())) == [
         ("department", "masaj", 2, 2, 2), ("diagnosis", "masaj", 2, 2, 2), ("sites", "masaj", 2, 2, 2)]
     assert "LeftAnti" in written[0]
+
+
+def test_distinct_rows_are_grouped_in_short_tasks(spark, tmp_path, monkeypatch):
+    root = clinic(spark, tmp_path, [record(1, 2), record(1, 1, patient=2), record(1, 3, chronic="a")])
+    limits, usual = [], spark.conf.get(SCAN_LIMIT)
+    write = session.write_through
+    monkeypatch.setattr(records, "write_through", lambda df, job: limits.append(spark.conf.get(SCAN_LIMIT)) or write(df, job), raising=False)
+    assert sorted((r.first_file_id, r.first_row_num) for r in records.distinct_rows(spark, root).collect()) == [(1, 1), (1, 3)]
+    assert limits == ["16m"] and spark.conf.get(SCAN_LIMIT) == usual
