@@ -129,3 +129,12 @@ def test_distinct_rows_are_grouped_in_short_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(records, "write_through", lambda df, job: limits.append(spark.conf.get(SCAN_LIMIT)) or write(df, job), raising=False)
     assert sorted((r.first_file_id, r.first_row_num) for r in records.distinct_rows(spark, root).collect()) == [(1, 1), (1, 3)]
     assert limits == ["16m"] and spark.conf.get(SCAN_LIMIT) == usual
+
+
+def test_arriving_records_are_merged_in_short_tasks(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([record(1, 1), record(1, 2)], RECORDS_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    limits, candidates = [], streams.reference_candidates
+    monkeypatch.setattr(streams, "reference_candidates", lambda rows: limits.append(spark.conf.get(SCAN_LIMIT)) or candidates(rows))
+    streams.start_reference_refresh(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert limits == ["16m"]
+    assert [r.patient_id for r in streams.reference_result(spark, f"{tmp_path}/out").collect()] == [1]
