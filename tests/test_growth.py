@@ -138,3 +138,13 @@ def test_arriving_records_are_merged_in_short_tasks(spark, tmp_path, monkeypatch
     streams.start_reference_refresh(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
     assert limits == ["16m"]
     assert [r.patient_id for r in streams.reference_result(spark, f"{tmp_path}/out").collect()] == [1]
+
+
+def test_arriving_allergies_are_stored_without_gathering_them(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([record(1, 1, allergy="polen,polen"), record(1, 2)], RECORDS_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    spark.createDataFrame([(0, "polen")], ALLERGY_TERMS_SCHEMA).write.parquet(f"{tmp_path}/terms")
+    written, write = [], streams.write_epoch
+    monkeypatch.setattr(streams, "write_epoch", lambda df, path, epoch: written.append(plan(df)) or write(df, path, epoch))
+    streams.start_allergy_prevalence(spark, f"{tmp_path}/landing", f"{tmp_path}/terms", f"{tmp_path}/out")
+    assert "hashpartitioning(label" not in written[0]
+    assert sorted(map(tuple, streams.allergy_prevalence_result(spark, f"{tmp_path}/out").collect())) == [("polen", 1), ("yok", 1)]
