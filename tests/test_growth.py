@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tabprep import session
 from tabprep.operators.entity import drop_copies
 from tabprep.operators.timeline import over_other_rows
-from tabprep.plans import encoding, history, jobs, labels, monitoring, records
+from tabprep.plans import encoding, history, jobs, labels, monitoring, recipe, records
 from tabprep.sources import csv
 from tabprep.sources.tables import ALLERGY_TERMS_SCHEMA, LABEL_FIXES_SCHEMA, RECORDS_SCHEMA
 from tabprep.streaming import jobs as streams
@@ -148,3 +148,9 @@ def test_arriving_allergies_are_stored_without_gathering_them(spark, tmp_path, m
     streams.start_allergy_prevalence(spark, f"{tmp_path}/landing", f"{tmp_path}/terms", f"{tmp_path}/out")
     assert "hashpartitioning(label" not in written[0]
     assert sorted(map(tuple, streams.allergy_prevalence_result(spark, f"{tmp_path}/out").collect())) == [("polen", 1), ("yok", 1)]
+
+
+def test_cleaned_records_leave_out_what_no_step_uses(spark, tmp_path):
+    spark.createDataFrame([(0, "polen")], ALLERGY_TERMS_SCHEMA).write.parquet(f"{tmp_path}/terms")
+    cleaned = recipe.clean_records(spark.createDataFrame([record(1, 1)], RECORDS_SCHEMA), spark.read.parquet(f"{tmp_path}/terms"), recipe.RecipeConfig())
+    assert "recorded_at" not in cleaned.columns and cleaned.first().allergy == "Yok"
